@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def to_money(c: Column) -> Column:
@@ -19,7 +20,7 @@ def to_money(c: Column) -> Column:
     return F.round(wide, 2).try_cast("decimal(15,2)")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _round_cents_exact(values: pd.Series) -> pd.Series:
     # Python's round() rounds the exact binary value and breaks exact ties to even.
     return values.map(lambda v: v if v != v else round(v, 2), na_action="ignore")
