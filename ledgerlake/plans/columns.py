@@ -67,3 +67,24 @@ def assign_distinct_pair(spark: SparkSession, root: str, seed: int = 42) -> Data
     return assign.assign_distinct_pair(read_table(spark, root, "Transacoes"), "Transacao_ID",
                                        read_table(spark, root, "Contas"), "Conta_ID",
                                        "Conta_Origem_ID", "Conta_Destino_ID", seed)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+NORMALIZED_TAX_IDS_SQL = "SELECT Cliente_ID, replace(replace(CPF, '.', ''), '-', '') AS cpf_norm FROM clientes"
+
+MASKED_CARD_NUMBERS_SQL = ("SELECT Cartao_ID, '**** **** **** ' || right(Numero_Cartao_Mascarado, 4) AS masked "
+                           "FROM cartoes")
+
+BRANCH_LABELS_SQL = "SELECT Agencia_ID, 'Agência ' || Cidade AS label FROM agencias"
+
+SHIFTED_TRANSFER_TIMES_SQL = (
+    r"SELECT Transacao_ID, CASE WHEN regexp_matches(Data_Hora, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:"
+    r"[0-9]{2}(\.[0-9]{1,6})?$') THEN TRY_CAST(Data_Hora AS TIMESTAMP) END "
+    r"+ INTERVAL 300 DAY + INTERVAL 23 HOUR + INTERVAL 59 MINUTE AS shifted FROM transacoes")
+
+ISO_TRANSFER_TIMES_SQL = (
+    r"SELECT Transacao_ID, CASE WHEN microsecond(ts) % 1000000 = 0 THEN strftime(ts, '%Y-%m-%dT%H:%M:%S') "
+    r"ELSE strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') END AS iso FROM (SELECT Transacao_ID, "
+    r"CASE WHEN regexp_matches(Data_Hora, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:"
+    r"[0-9]{2}(\.[0-9]{1,6})?$') THEN TRY_CAST(Data_Hora AS TIMESTAMP) END AS ts FROM transacoes)")

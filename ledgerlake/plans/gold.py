@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import silver, summaries
+from ledgerlake.plans.checks import EVENT_TIME_SQL, ISO_DATE_SQL, MONEY_SQL
 from ledgerlake.sources.tables import read_bank, read_delivered, read_table
 
 
@@ -95,3 +96,123 @@ def approx_daily_accounts(spark: SparkSession, root: str) -> DataFrame:
 def amount_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
     return summaries.amount_quantiles_by_type(accepted_transacoes(spark, root),
                                               read_table(spark, root, "Tipos_Transacao"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# Accepted Silver rows as CTEs, then one statement per summary; tests compare each with its job.
+
+_ACCEPTED = f"""
+WITH delivered AS (SELECT *, row_number() OVER () AS pos FROM transacoes),
+last_version AS (
+  SELECT * EXCLUDE (pos) FROM delivered
+  QUALIFY row_number() OVER (PARTITION BY Transacao_ID ORDER BY pos DESC) = 1),
+t AS (
+  SELECT Transacao_ID, Conta_Origem_ID, Conta_Destino_ID, Tipo_Transacao_ID,
+         {MONEY_SQL.format(c='Valor')} AS Valor, {EVENT_TIME_SQL.format(c='Data_Hora')} AS Data_Hora
+  FROM last_version l
+  WHERE NOT ((Valor IS NOT NULL AND {MONEY_SQL.format(c='Valor')} IS NULL)
+             OR (Data_Hora IS NOT NULL AND {EVENT_TIME_SQL.format(c='Data_Hora')} IS NULL))
+    AND (Conta_Origem_ID IS NULL OR EXISTS (SELECT 1 FROM contas c WHERE c.Conta_ID = l.Conta_Origem_ID))
+    AND (Conta_Destino_ID IS NULL OR EXISTS (SELECT 1 FROM contas c WHERE c.Conta_ID = l.Conta_Destino_ID))
+    AND (Tipo_Transacao_ID IS NULL
+         OR EXISTS (SELECT 1 FROM tipos_transacao y WHERE y.Tipo_Transacao_ID = l.Tipo_Transacao_ID))),
+a AS (
+  SELECT Conta_ID, Cliente_ID, Agencia_ID, {MONEY_SQL.format(c='Saldo')} AS Saldo FROM contas k
+  WHERE NOT (Saldo IS NOT NULL AND {MONEY_SQL.format(c='Saldo')} IS NULL)
+    AND (Cliente_ID IS NULL OR EXISTS (SELECT 1 FROM clientes c WHERE c.Cliente_ID = k.Cliente_ID))
+    AND (Agencia_ID IS NULL OR EXISTS (SELECT 1 FROM agencias g WHERE g.Agencia_ID = k.Agencia_ID))),
+cards AS (
+  SELECT Cartao_ID, Conta_ID FROM cartoes k
+  WHERE Conta_ID IS NULL OR EXISTS (SELECT 1 FROM contas c WHERE c.Conta_ID = k.Conta_ID)),
+loans AS (
+  SELECT Emprestimo_ID, Cliente_ID, {MONEY_SQL.format(c='Valor_Contratado')} AS Valor_Contratado,
+         TRY_CAST(Parcelas AS INTEGER) AS Parcelas, {ISO_DATE_SQL.format(c='Data_Contrato')} AS Data_Contrato
+  FROM emprestimos e
+  WHERE NOT ((Valor_Contratado IS NOT NULL AND {MONEY_SQL.format(c='Valor_Contratado')} IS NULL)
+             OR (Parcelas IS NOT NULL AND TRY_CAST(Parcelas AS INTEGER) IS NULL)
+             OR (Data_Contrato IS NOT NULL AND {ISO_DATE_SQL.format(c='Data_Contrato')} IS NULL))
+    AND (Cliente_ID IS NULL OR EXISTS (SELECT 1 FROM clientes c WHERE c.Cliente_ID = e.Cliente_ID)))
+"""
+
+BALANCE_PER_CUSTOMER_SQL = _ACCEPTED + """
+SELECT c.Cliente_ID, count(a.Conta_ID) AS accounts, CAST(sum(a.Saldo) AS DECIMAL(25,2)) AS total_balance,
+       count(*) FILTER (WHERE a.Saldo < 0) AS negative_accounts
+FROM (SELECT DISTINCT Cliente_ID FROM clientes) c LEFT JOIN a ON a.Cliente_ID = c.Cliente_ID
+GROUP BY c.Cliente_ID
+"""
+
+BALANCE_PER_BRANCH_SQL = _ACCEPTED + """
+SELECT g.Agencia_ID, any_value(g.Nome_Agencia) AS Nome_Agencia, any_value(g.Cidade) AS Cidade,
+       count(a.Conta_ID) AS accounts, CAST(sum(a.Saldo) AS DECIMAL(25,2)) AS total_balance,
+       count(*) FILTER (WHERE a.Saldo < 0) AS negative_accounts
+FROM agencias g LEFT JOIN a ON a.Agencia_ID = g.Agencia_ID
+GROUP BY g.Agencia_ID
+"""
+
+MONEY_SENT_PER_ACCOUNT_SQL = _ACCEPTED + """
+SELECT Conta_Origem_ID AS Conta_ID, count(*) AS transfers, CAST(sum(Valor) AS DECIMAL(25,2)) AS total_out,
+       min(Data_Hora) AS first_time, max(Data_Hora) AS last_time
+FROM t WHERE Conta_Origem_ID IS NOT NULL GROUP BY 1
+"""
+
+MONEY_RECEIVED_PER_ACCOUNT_SQL = _ACCEPTED + """
+SELECT Conta_Destino_ID AS Conta_ID, count(*) AS transfers, CAST(sum(Valor) AS DECIMAL(25,2)) AS total_in,
+       min(Data_Hora) AS first_time, max(Data_Hora) AS last_time
+FROM t WHERE Conta_Destino_ID IS NOT NULL GROUP BY 1
+"""
+
+NET_FLOW_PER_ACCOUNT_SQL = _ACCEPTED + """
+SELECT Conta_ID, total_in, total_out, CAST(total_in - total_out AS DECIMAL(26,2)) AS net FROM (
+  SELECT a.Conta_ID,
+         CAST(coalesce((SELECT sum(Valor) FROM t WHERE t.Conta_Destino_ID = a.Conta_ID), 0) AS DECIMAL(25,2)) AS total_in,
+         CAST(coalesce((SELECT sum(Valor) FROM t WHERE t.Conta_Origem_ID = a.Conta_ID), 0) AS DECIMAL(25,2)) AS total_out
+  FROM a)
+"""
+
+LOANS_PER_BORROWER_SQL = _ACCEPTED + """
+SELECT Cliente_ID, count(*) AS loans, CAST(sum(Valor_Contratado) AS DECIMAL(25,2)) AS total_principal,
+       max(Parcelas) AS max_parcelas, max(Data_Contrato) AS last_contract
+FROM loans WHERE Cliente_ID IS NOT NULL GROUP BY 1
+"""
+
+CUSTOMER_POSITION_SQL = _ACCEPTED + """
+, per_account AS (
+  SELECT a.Conta_ID, a.Cliente_ID, a.Saldo,
+         (SELECT count(*) FROM cards k WHERE k.Conta_ID = a.Conta_ID) AS cards,
+         (SELECT count(*) FROM t WHERE t.Conta_Origem_ID = a.Conta_ID) AS transfers_out,
+         (SELECT sum(Valor) FROM t WHERE t.Conta_Origem_ID = a.Conta_ID) AS amount_out
+  FROM a WHERE a.Cliente_ID IS NOT NULL)
+SELECT c.Cliente_ID,
+       count(p.Conta_ID) AS accounts, CAST(sum(p.Saldo) AS DECIMAL(25,2)) AS total_balance,
+       coalesce(sum(p.cards), 0)::BIGINT AS cards,
+       (SELECT count(*) FROM loans l WHERE l.Cliente_ID = c.Cliente_ID) AS loans,
+       (SELECT CAST(sum(Valor_Contratado) AS DECIMAL(25,2)) FROM loans l WHERE l.Cliente_ID = c.Cliente_ID)
+         AS total_principal,
+       coalesce(sum(p.transfers_out), 0)::BIGINT AS transfers_out,
+       CAST(sum(p.amount_out) AS DECIMAL(25,2)) AS amount_out
+FROM (SELECT DISTINCT Cliente_ID FROM clientes) c LEFT JOIN per_account p ON p.Cliente_ID = c.Cliente_ID
+GROUP BY c.Cliente_ID
+"""
+
+MONTHLY_VOLUME_PER_TYPE_SQL = _ACCEPTED + """
+SELECT strftime(Data_Hora, '%Y-%m') AS month, t.Tipo_Transacao_ID, any_value(y.Descricao) AS Descricao,
+       count(*) AS transfers, CAST(sum(Valor) AS DECIMAL(25,2)) AS total_value
+FROM t LEFT JOIN tipos_transacao y ON y.Tipo_Transacao_ID = t.Tipo_Transacao_ID
+WHERE Data_Hora IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_COUNTS_SQL = _ACCEPTED + """
+SELECT CAST(Data_Hora AS DATE) AS day, count(*) AS transfers, count(DISTINCT Conta_Origem_ID) AS senders,
+       CAST(sum(Valor) AS DECIMAL(25,2)) AS total_value,
+       count(*) FILTER (WHERE Conta_Origem_ID = Conta_Destino_ID) AS self_transfers
+FROM t WHERE Data_Hora IS NOT NULL GROUP BY 1
+"""
+
+TOP_RECEIVERS_SQL = _ACCEPTED + """
+, per AS (SELECT Conta_Destino_ID AS Conta_ID, count(*) AS transfers, sum(Valor) AS total_in
+          FROM t WHERE Conta_Destino_ID IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total_in DESC NULLS LAST, Conta_ID) AS INTEGER) AS rank, Conta_ID,
+       transfers, CAST(total_in AS DECIMAL(25,2)) AS total_in,
+       CAST(total_in AS DOUBLE) / CAST((SELECT sum(total_in) FROM per) AS DOUBLE) AS share
+FROM per ORDER BY rank LIMIT 10
+"""
