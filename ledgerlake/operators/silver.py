@@ -46,32 +46,46 @@ def strip_outer_space(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def silver_transacoes(delivered: DataFrame, contas: DataFrame,
-                      tipos: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Last delivered version per Transacao_ID, conformed; bad values and orphan references rejected.
+def judge_transacoes(versions: DataFrame, contas: DataFrame, tipos: DataFrame,
+                     references: DataFrame | None = None) -> DataFrame:
+    """versions with a reason column: the first failing rule, or NULL for an accepted row.
 
-    delivered carries the delivery column.  Missing account and type sets come from
-    the delivered rows (a superset of the kept versions' references).
+    Missing account and type sets come from references (default: versions itself),
+    which must hold every reference value of versions; the delivered rows do.
     """
-    raw_cols = [c for c in delivered.columns if c != DELIVERY]
-    versions = last_versions(delivered, "Transacao_ID")
+    references = versions if references is None else references
     accounts = ["Conta_Origem_ID", "Conta_Destino_ID"]
-    missing_accounts = missing_references(delivered, accounts, contas, "Conta_ID")
-    missing_types = missing_references(delivered, ["Tipo_Transacao_ID"], tipos, "Tipo_Transacao_ID")
+    missing_accounts = missing_references(references, accounts, contas, "Conta_ID")
+    missing_types = missing_references(references, ["Tipo_Transacao_ID"], tipos, "Tipo_Transacao_ID")
     flagged = flag_missing(versions, "Conta_Origem_ID", missing_accounts, "_o1")
     flagged = flag_missing(flagged, "Conta_Destino_ID", missing_accounts, "_o2")
     flagged = flag_missing(flagged, "Tipo_Transacao_ID", missing_types, "_o3")
-    judged = flagged.withColumn("reason", _first_reason([
+    return flagged.withColumn("reason", _first_reason([
         (conversion_failed(TRANSACOES_CONVERSIONS), "bad_value"),
         (F.col("_o1") | F.col("_o2"), "orphan_account"),
         (F.col("_o3"), "orphan_type"),
-    ]))
-    accepted_cols = [
+    ])).drop("_o1", "_o2", "_o3")
+
+
+def conformed_transacoes_columns() -> list[Column]:
+    """The Silver transfer columns, conformed from the raw ones."""
+    return [
         F.col("Transacao_ID"), F.col("Conta_Origem_ID"), F.col("Conta_Destino_ID"),
         F.col("Tipo_Transacao_ID"), to_money(F.col("Valor")).alias("Valor"),
         TRANSACOES_CONVERSIONS["Data_Hora"](F.col("Data_Hora")).alias("Data_Hora"),
     ]
-    return _split(judged, accepted_cols, raw_cols)
+
+
+def silver_transacoes(delivered: DataFrame, contas: DataFrame,
+                      tipos: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Last delivered version per Transacao_ID, conformed; bad values and orphan references rejected.
+
+    delivered carries the delivery column.  Missing account and type sets come from
+    the delivered rows (a superset of the kept versions' references).
+    """
+    raw_cols = [c for c in delivered.columns if c != DELIVERY]
+    judged = judge_transacoes(last_versions(delivered, "Transacao_ID"), contas, tipos, delivered)
+    return _split(judged, conformed_transacoes_columns(), raw_cols)
 
 
 def silver_clientes(clientes: DataFrame) -> tuple[DataFrame, DataFrame]:

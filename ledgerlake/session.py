@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,17 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir; every job writes its tables below it."""
+    """The shared folder named by spark.checkpoint.dir; every job writes its tables below it.
+
+    A session on a cluster must name it.  A local-mode session (one machine) that
+    names none gets a fresh folder in the system temporary folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
