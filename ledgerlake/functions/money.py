@@ -32,4 +32,5 @@ def round_money(c: Column) -> Column:
     0.125 gives 0.12, 1.005 gives 1.0 and 2.675 gives 2.67.  Spark's round and bround
     work on the shortest decimal text instead, so this runs as an Arrow-batched helper.
     """
-    return _round_cents_exact(c)
+    # Arrow turns a NaN coming back from pandas into NULL, so NaN bypasses the helper.
+    return F.when(F.isnan(c), c).otherwise(_round_cents_exact(c))
