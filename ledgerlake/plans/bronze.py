@@ -20,7 +20,7 @@ from ledgerlake.operators.audit import stamp_audit_columns as stamp
 from ledgerlake.operators.merge import DEFAULT_RANGE_WIDTH, merge_by_key, read_keyed
 from ledgerlake.session import path_exists, run_folder
 from ledgerlake.sources.sinks import raw_paths, read_csv, write_csv, write_dual_format
-from ledgerlake.sources.tables import DELIVERY, read_bank, read_delivered, read_table
+from ledgerlake.sources.tables import DELIVERY, in_delivery_order, read_bank, read_delivered, read_table
 from ledgerlake.specs import BANK_TABLES, CONTAS, TRANSACOES
 
 MANIFEST = "_load_manifest"
@@ -55,6 +55,8 @@ def run_full_load(spark: SparkSession, root: str, out: str, source: str = DEFAUL
     batch = batch or Batch.start(source)
     tables = read_bank(spark, root)
     lines = []
+    # Transfers keep their delivery order in Bronze, which Silver reads it from.
+    tables["Transacoes"] = in_delivery_order(tables["Transacoes"])
     for spec in BANK_TABLES:
         rows, parquet_path, csv_path = write_dual_format(
             stamp(tables[spec.name], batch, spec.name), out, spec.name)
