@@ -78,7 +78,9 @@ def validation_report(tables: Tables) -> DataFrame:
 def missing_references(child: DataFrame, columns: list[str], parent: DataFrame,
                        parent_column: str) -> DataFrame:
     """Distinct non-NULL values of the child columns that equal no parent key, as column 'value'."""
-    used = _union([child.select(F.col(c).alias("value")) for c in columns])
+    # One scan of the child: its reference columns are exploded into one value column.
+    values = F.col(columns[0]) if len(columns) == 1 else F.explode(F.array(*[F.col(c) for c in columns]))
+    used = child.select(values.alias("value"))
     used = used.where(F.col("value").isNotNull()).distinct()
     keys = parent.select(F.col(parent_column).alias("value"))
     return used.join(keys, "value", "left_anti")
