@@ -30,7 +30,15 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def _split(judged: DataFrame, accepted_cols: list[Column], raw_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+def _split(judged: DataFrame, accepted_cols: list[Column], raw_cols: list[str],
+           materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) from judged rows.
+
+    With materialize, judged is checkpointed first, so writing both outputs computes
+    the judgement once and a lost executor does not recompute it.
+    """
+    if materialize:
+        judged = judged.checkpoint()
     accepted = judged.where(F.col("reason").isNull()).select(*accepted_cols)
     rejected = judged.where(F.col("reason").isNotNull()).select(*raw_cols, "reason")
     return accepted, rejected
@@ -76,8 +84,8 @@ def conformed_transacoes_columns() -> list[Column]:
     ]
 
 
-def silver_transacoes(delivered: DataFrame, contas: DataFrame,
-                      tipos: DataFrame) -> tuple[DataFrame, DataFrame]:
+def silver_transacoes(delivered: DataFrame, contas: DataFrame, tipos: DataFrame,
+                      materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Last delivered version per Transacao_ID, conformed; bad values and orphan references rejected.
 
     delivered carries the delivery column.  Missing account and type sets come from
@@ -85,10 +93,10 @@ def silver_transacoes(delivered: DataFrame, contas: DataFrame,
     """
     raw_cols = [c for c in delivered.columns if c != DELIVERY]
     judged = judge_transacoes(last_versions(delivered, "Transacao_ID"), contas, tipos, delivered)
-    return _split(judged, conformed_transacoes_columns(), raw_cols)
+    return _split(judged, conformed_transacoes_columns(), raw_cols, materialize)
 
 
-def silver_clientes(clientes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def silver_clientes(clientes: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Normalised CPF, conformed birth date, one customer per CPF (lowest ID); others rejected."""
     cpf = F.translate(strip_outer_space(F.col("CPF")), ".-", "")
     judged = clientes.withColumn("_cpf", cpf).withColumn("reason", _first_reason([
@@ -105,11 +113,11 @@ def silver_clientes(clientes: DataFrame) -> tuple[DataFrame, DataFrame]:
                          & F.col("_winner").isNull(), F.lit("duplicate_cpf")).otherwise(F.col("reason")))
     accepted_cols = [F.col("Cliente_ID"), F.col("Nome"), F.col("_cpf").alias("CPF"),
                      parse_iso_date(F.col("Data_Nascimento")).alias("Data_Nascimento")]
-    return _split(judged, accepted_cols, clientes.columns)
+    return _split(judged, accepted_cols, clientes.columns, materialize)
 
 
-def silver_contas(contas: DataFrame, clientes: DataFrame,
-                  agencias: DataFrame) -> tuple[DataFrame, DataFrame]:
+def silver_contas(contas: DataFrame, clientes: DataFrame, agencias: DataFrame,
+                  materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Balances as decimal(15,2); unconvertible balances and orphan owners or branches rejected."""
     flagged = _flag(contas, "Cliente_ID", contas, clientes, "Cliente_ID", "_oc")
     flagged = _flag(flagged, "Agencia_ID", contas, agencias, "Agencia_ID", "_ob")
@@ -120,7 +128,7 @@ def silver_contas(contas: DataFrame, clientes: DataFrame,
     ]))
     accepted_cols = [F.col("Conta_ID"), F.col("Cliente_ID"), F.col("Agencia_ID"),
                      to_money(F.col("Saldo")).alias("Saldo")]
-    return _split(judged, accepted_cols, contas.columns)
+    return _split(judged, accepted_cols, contas.columns, materialize)
 
 
 def normalize_card_type(c: Column) -> Column:
@@ -133,17 +141,18 @@ def normalize_card_type(c: Column) -> Column:
     return out
 
 
-def silver_cartoes(cartoes: DataFrame, contas: DataFrame) -> tuple[DataFrame, DataFrame]:
+def silver_cartoes(cartoes: DataFrame, contas: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Every card number masked, card type normalised; orphan-account rows rejected (masked too)."""
     flagged = _flag(cartoes, "Conta_ID", cartoes, contas, "Conta_ID", "_oa")
     masked = flagged.withColumn("Numero_Cartao_Mascarado", mask_card_number(F.col("Numero_Cartao_Mascarado")))
     judged = masked.withColumn("reason", _first_reason([(F.col("_oa"), "orphan_account")]))
     accepted_cols = [F.col("Cartao_ID"), F.col("Conta_ID"), F.col("Numero_Cartao_Mascarado"),
                      normalize_card_type(F.col("Tipo_Cartao")).alias("Tipo_Cartao")]
-    return _split(judged, accepted_cols, cartoes.columns)
+    return _split(judged, accepted_cols, cartoes.columns, materialize)
 
 
-def silver_emprestimos(emprestimos: DataFrame, clientes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def silver_emprestimos(emprestimos: DataFrame, clientes: DataFrame,
+                       materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Principal, instalments and contract date conformed; failed conversions and orphan borrowers rejected."""
     flagged = _flag(emprestimos, "Cliente_ID", emprestimos, clientes, "Cliente_ID", "_oc")
     judged = flagged.withColumn("reason", _first_reason([
@@ -153,4 +162,4 @@ def silver_emprestimos(emprestimos: DataFrame, clientes: DataFrame) -> tuple[Dat
     accepted_cols = [F.col("Emprestimo_ID"), F.col("Cliente_ID")] + [
         EMPRESTIMOS_CONVERSIONS[c](F.col(c)).alias(c)
         for c in ("Valor_Contratado", "Parcelas", "Data_Contrato")]
-    return _split(judged, accepted_cols, emprestimos.columns)
+    return _split(judged, accepted_cols, emprestimos.columns, materialize)

@@ -20,6 +20,7 @@ from ledgerlake.operators.assign import distinct_pair_positions
 from ledgerlake.specs import AGENCIAS, CARTOES, CLIENTES, CONTAS, EMPRESTIMOS, TRANSACOES
 
 ROWS_PER_PARTITION = 2_000_000
+MIN_ROWS_PER_PARTITION = 20_000
 DEFAULT_AS_OF = date(2026, 1, 1)
 
 # Invented city names for branches; none is longer than 40 characters.
@@ -45,8 +46,13 @@ TAX_ID_SPACE = 10 ** 11
 
 
 def id_range(spark: SparkSession, n: int, name: str) -> DataFrame:
-    """IDs 1..n as bigint column name, split into partitions of bounded size."""
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    """IDs 1..n as bigint column name, split into partitions of bounded size.
+
+    At most ROWS_PER_PARTITION rows per partition; a smaller table is still spread
+    over the cluster's task slots as long as each keeps MIN_ROWS_PER_PARTITION rows.
+    """
+    slots = min(spark.sparkContext.defaultParallelism, math.ceil(n / MIN_ROWS_PER_PARTITION))
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION), slots)
     return spark.range(1, n + 1, 1, parts).select(F.col("id").alias(name))
 
 
