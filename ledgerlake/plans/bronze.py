@@ -8,7 +8,6 @@ wrote, read back from the written files.
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +17,7 @@ from ledgerlake.functions import parse_event_time
 from ledgerlake.operators.audit import AUDIT_COLUMNS, DEFAULT_SOURCE, Batch
 from ledgerlake.operators.audit import stamp_audit_columns as stamp
 from ledgerlake.operators.merge import DEFAULT_RANGE_WIDTH, merge_by_key, read_keyed
-from ledgerlake.session import path_exists, run_folder
+from ledgerlake.session import checked_join, path_exists, run_folder
 from ledgerlake.sources.sinks import raw_paths, read_csv, write_csv, write_dual_format
 from ledgerlake.sources.tables import DELIVERY, in_delivery_order, read_bank, read_delivered, read_table
 from ledgerlake.specs import BANK_TABLES, CONTAS, TRANSACOES
@@ -269,16 +268,15 @@ def delivery_batches(delivered: DataFrame, batches: int) -> list[DataFrame]:
     """Split delivered rows into consecutive batches in delivery order.
 
     Each file is cut into `batches` runs of consecutive rows; batch i holds run i of
-    every file, so batches follow delivery order within each file.  Only the file
-    row counts (one row per file) reach the driver.
+    every file, so batches follow delivery order within each file.  The run width of
+    each file comes from a per-file table (one row per file) joined back on the file
+    name, broadcast only when its size is proven small; nothing is collected.
     """
-    sizes = {r["f"]: r["n"] for r in delivered.groupBy(F.col(f"{DELIVERY}.file").alias("f"))
-             .agg(F.max(f"{DELIVERY}.row").alias("n")).collect()}
-    width = {f: max(1, math.ceil((n + 1) / batches)) for f, n in sizes.items()}
-    run = F.lit(0).cast("bigint")
-    for f, w in width.items():
-        run = F.when(F.col(f"{DELIVERY}.file") == F.lit(f), F.floor(F.col(f"{DELIVERY}.row") / F.lit(w))).otherwise(run)
-    tagged = delivered.withColumn("_batch", run)
+    file_col = F.col(f"{DELIVERY}.file")
+    widths = delivered.groupBy(file_col.alias("_file")).agg(
+        F.greatest(F.lit(1), F.ceil((F.max(f"{DELIVERY}.row") + 1) / F.lit(batches))).alias("_width"))
+    tagged = checked_join(delivered.withColumn("_file", file_col), widths, "_file", "inner").withColumn(
+        "_batch", F.floor(F.col(f"{DELIVERY}.row") / F.col("_width"))).drop("_file", "_width").checkpoint()
     return [tagged.where(F.col("_batch") == i).drop("_batch") for i in range(batches)]
 
 
