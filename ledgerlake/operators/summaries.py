@@ -220,3 +220,48 @@ def late_arrival_profile(transacoes: DataFrame, rows_per_bucket: int = 2_000_000
     lags = counted.join(marks, "Transacao_ID").select(F.datediff("mark", "d").cast("int").alias("lag_days"))
     per_lag = lags.groupBy("lag_days").agg(_count().cast("bigint").alias("rows"))
     return per_lag.select("lag_days", "rows", (F.col("rows") / F.lit(n)).alias("share"))
+
+
+def cross_branch_flows(transfers: DataFrame, contas: DataFrame) -> DataFrame:
+    """Per month (yyyy-MM), sender branch and receiver branch: transfers and money moved.
+
+    Branches are the Agencia_ID of each side's account as stored (NULL when it has
+    none).  Three aggregation steps shrink the rows before each account join: per
+    (month, sender, receiver), then per (month, sender branch, receiver), then per
+    branch pair, so a receiving account with a large share of all transfers reaches
+    its join as a handful of rows.
+    """
+    dated = transfers.where(F.col("Data_Hora").isNotNull() & F.col("Conta_Origem_ID").isNotNull()
+                            & F.col("Conta_Destino_ID").isNotNull())
+    pairs = dated.groupBy(F.date_format("Data_Hora", "yyyy-MM").alias("month"), "Conta_Origem_ID",
+                          "Conta_Destino_ID").agg(_count().alias("n"), F.sum("Valor").alias("v"))
+    branch = contas.select("Conta_ID", "Agencia_ID")
+    by_sender = pairs.join(branch.select(F.col("Conta_ID").alias("Conta_Origem_ID"),
+                                         F.col("Agencia_ID").alias("from_branch")), "Conta_Origem_ID")
+    by_sender = by_sender.groupBy("month", "from_branch", "Conta_Destino_ID").agg(
+        F.sum("n").alias("n"), F.sum("v").alias("v"))
+    both = by_sender.join(branch.select(F.col("Conta_ID").alias("Conta_Destino_ID"),
+                                        F.col("Agencia_ID").alias("to_branch")), "Conta_Destino_ID")
+    return both.groupBy("month", "from_branch", "to_branch").agg(
+        F.sum("n").cast("bigint").alias("transfers"), F.sum("v").cast(MONEY_SUM).alias("total_value"))
+
+
+def dormant_accounts(transfers: DataFrame, accounts: DataFrame, days: int = 90) -> DataFrame:
+    """Accounts that neither sent nor received a dated transfer in the last `days` days of data.
+
+    The reference day is the latest transfer date.  Each account's last activity is
+    a max over both sides of every transfer (partial aggregation absorbs busy
+    accounts), joined to the accounts as one row per account.
+    """
+    dated = transfers.where(F.col("Data_Hora").isNotNull()).select(
+        "Conta_Origem_ID", "Conta_Destino_ID", F.to_date("Data_Hora").alias("d"))
+    as_of = dated.agg(F.max("d").alias("d")).first()["d"]
+    activity = (dated.select(F.explode(F.array("Conta_Origem_ID", "Conta_Destino_ID")).alias("Conta_ID"), "d")
+                .where(F.col("Conta_ID").isNotNull())
+                .groupBy("Conta_ID").agg(F.max("d").alias("last_activity")))
+    reference = F.lit(as_of).cast("date")
+    joined = accounts.join(activity, "Conta_ID", "left")
+    quiet = F.col("last_activity").isNull() | (F.col("last_activity") <= F.date_sub(reference, days))
+    return joined.where(quiet).select(
+        "Conta_ID", "Cliente_ID", "Agencia_ID", "Saldo", "last_activity",
+        F.datediff(reference, F.col("last_activity")).cast("int").alias("days_inactive"))

@@ -98,6 +98,16 @@ def amount_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
                                               read_table(spark, root, "Tipos_Transacao"))
 
 
+def cross_branch_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly transfers and money between each pair of branches, from accepted transfers."""
+    return summaries.cross_branch_flows(accepted_transacoes(spark, root), read_table(spark, root, "Contas"))
+
+
+def dormant_accounts(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    """Accepted accounts with no accepted transfer in or out during the last `days` days of data."""
+    return summaries.dormant_accounts(accepted_transacoes(spark, root), accepted_contas(spark, root), days)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 # Accepted Silver rows as CTEs, then one statement per summary; tests compare each with its job.
 
@@ -216,3 +226,23 @@ SELECT CAST(row_number() OVER (ORDER BY total_in DESC NULLS LAST, Conta_ID) AS I
        CAST(total_in AS DOUBLE) / CAST((SELECT sum(total_in) FROM per) AS DOUBLE) AS share
 FROM per ORDER BY rank LIMIT 10
 """
+
+CROSS_BRANCH_FLOWS_SQL = _ACCEPTED + """
+SELECT strftime(t.Data_Hora, '%Y-%m') AS month, o.Agencia_ID AS from_branch, d.Agencia_ID AS to_branch,
+       count(*) AS transfers, CAST(sum(t.Valor) AS DECIMAL(25,2)) AS total_value
+FROM t JOIN contas o ON o.Conta_ID = t.Conta_Origem_ID JOIN contas d ON d.Conta_ID = t.Conta_Destino_ID
+WHERE t.Data_Hora IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+DORMANT_ACCOUNTS_SQL = _ACCEPTED + """
+, act AS (
+  SELECT acc AS Conta_ID, max(CAST(Data_Hora AS DATE)) AS last_activity FROM (
+    SELECT Conta_Origem_ID AS acc, Data_Hora FROM t WHERE Data_Hora IS NOT NULL
+    UNION ALL SELECT Conta_Destino_ID, Data_Hora FROM t WHERE Data_Hora IS NOT NULL)
+  WHERE acc IS NOT NULL GROUP BY 1),
+ref AS (SELECT max(CAST(Data_Hora AS DATE)) AS d FROM t)
+SELECT a.Conta_ID, a.Cliente_ID, a.Agencia_ID, a.Saldo, act.last_activity,
+       CAST(date_diff('day', act.last_activity, (SELECT d FROM ref)) AS INTEGER) AS days_inactive
+FROM a LEFT JOIN act ON act.Conta_ID = a.Conta_ID
+WHERE act.last_activity IS NULL OR act.last_activity <= (SELECT d FROM ref) - 90
+"""
