@@ -83,7 +83,9 @@ def missing_references(child: DataFrame, columns: list[str], parent: DataFrame,
     used = child.select(values.alias("value"))
     used = used.where(F.col("value").isNotNull()).distinct()
     keys = parent.select(F.col(parent_column).alias("value"))
-    return used.join(keys, "value", "left_anti")
+    # Checkpointed once: the broadcast size check and the join then read the result
+    # instead of scanning the child again.
+    return used.join(keys, "value", "left_anti").checkpoint()
 
 
 def flag_missing(df: DataFrame, column: str, missing: DataFrame, flag: str) -> DataFrame:
