@@ -37,6 +37,21 @@ class Batch:
         return f"{self.source}::{table}"
 
 
+def with_lineage(df: DataFrame, batch: Batch, table: str) -> DataFrame:
+    """df followed by arquivo_origem, the '<source>::<Table>' label of where its rows came from."""
+    return df.select(*df.columns, F.lit(batch.label(table)).alias("arquivo_origem"))
+
+
+def with_batch_id(df: DataFrame, batch: Batch) -> DataFrame:
+    """df followed by lote_id, one UUID4 shared by every row of the batch (not one per row)."""
+    return df.select(*df.columns, F.lit(batch.lote_id).alias("lote_id"))
+
+
+def with_load_time(df: DataFrame, batch: Batch) -> DataFrame:
+    """df followed by data_carga, the batch's load time taken once before any read."""
+    return df.select(*df.columns, F.lit(batch.data_carga).alias("data_carga"))
+
+
 def stamp_audit_columns(df: DataFrame, batch: Batch, table: str) -> DataFrame:
     """df with its rows and columns unchanged, followed by arquivo_origem, lote_id and data_carga."""
     return df.select(

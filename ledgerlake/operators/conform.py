@@ -64,3 +64,27 @@ CONVERSIONS_BY_TABLE: dict[str, dict[str, Conversion]] = {
     "Contas": CONTAS_CONVERSIONS,
     "Emprestimos": EMPRESTIMOS_CONVERSIONS,
 }
+
+
+def conversion_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and converted column: rows, non-NULL inputs and inputs that fail to convert.
+
+    Each table is scanned once: one global aggregate computes every column's counts,
+    and inline() turns that single row into one row per column.
+    """
+    frames = []
+    for table, conversions in CONVERSIONS_BY_TABLE.items():
+        df = tables[table]
+        counts = [F.count(F.lit(1)).alias("rows")]
+        for c, fn in conversions.items():
+            counts.append(F.count(c).alias(f"{c}__in"))
+            counts.append(F.count_if(F.col(c).isNotNull() & fn(F.col(c)).isNull()).alias(f"{c}__bad"))
+        per_column = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__in").alias("non_null_values"),
+                     F.col(f"{c}__bad").alias("unconvertible"))
+            for c in conversions])
+        frames.append(df.agg(*counts).select(
+            F.lit(table).alias("table_name"), F.col("rows").cast("bigint"), F.inline(per_column)))
+    report = reduce(lambda a, b: a.unionByName(b), frames)
+    return report.select("table_name", "column_name", "rows",
+                         F.col("non_null_values").cast("bigint"), F.col("unconvertible").cast("bigint"))

@@ -169,6 +169,21 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
     return counted.where(F.col("occurrences") > 1)
 
 
+def check_declared_unique(tables: Tables) -> DataFrame:
+    """Every value stored twice or more in a column its table spec declares unique.
+
+    One row per (table, column, value) with its occurrences; NULLs may repeat.
+    Values are compared as text exactly as stored.
+    """
+    out = []
+    for spec in BANK_TABLES:
+        for column in spec.unique:
+            out.append(check_unique(tables[spec.name], column).select(
+                F.lit(spec.name).alias("table_name"), F.lit(column).alias("column_name"),
+                F.col(column).cast("string").alias("value"), "occurrences"))
+    return _union(out)
+
+
 def duplicate_tax_ids_normalized(clientes: DataFrame) -> DataFrame:
     """People registered under several customer IDs once punctuation is removed from the CPF."""
     norm = clientes.select("Cliente_ID", normalize_tax_id(F.col("CPF")).alias("cpf_norm"))
@@ -240,3 +255,23 @@ def quality_scorecard(tables: Tables) -> DataFrame:
             F.col("bad_values").cast("bigint"))
         out.append(line)
     return _union(out)
+
+
+def transfer_type_coverage(transacoes: DataFrame, tipos: DataFrame, declared: DataFrame) -> DataFrame:
+    """The declared transfer types against the types the transfers use and the source's lookup table.
+
+    One row per type ID that is declared or used by a transfer (a NULL ID is its own
+    row): the declared description (NULL when undeclared), the transfers of that
+    type, and whether the source's lookup table stores that ID with the declared
+    description.  Transfers are counted per type first (map-side), so a type used by
+    most transfers costs one row per task; the declared side has four rows and is
+    broadcast.
+    """
+    used = transacoes.groupBy("Tipo_Transacao_ID").agg(F.count(F.lit(1)).alias("transfers"))
+    agrees = (tipos.join(F.broadcast(declared), ["Tipo_Transacao_ID", "Descricao"], "left_semi")
+              .select("Tipo_Transacao_ID").distinct().withColumn("source_agrees", F.lit(True)))
+    merged = F.broadcast(declared).join(used, "Tipo_Transacao_ID", "full_outer")
+    return merged.join(agrees, "Tipo_Transacao_ID", "left").select(
+        "Tipo_Transacao_ID", "Descricao",
+        F.coalesce("transfers", F.lit(0)).cast("bigint").alias("transfers"),
+        F.coalesce("source_agrees", F.lit(False)).alias("source_agrees"))

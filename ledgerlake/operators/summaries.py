@@ -67,17 +67,28 @@ def money_in_by_account(transfers: DataFrame) -> DataFrame:
     return _flow_by_account(transfers, "Conta_Destino_ID", "total_in")
 
 
+def _legs(transfers: DataFrame, *keep: str) -> DataFrame:
+    """Two rows per transfer: (receiver, v_in = Valor) and (sender, v_out = Valor), plus the keep columns.
+
+    Built with inline() over a two-element array, so the transfers (and whatever plan
+    produced them) are evaluated once, not once per direction as a union would.
+    """
+    no_money = F.lit(None).cast("decimal(15,2)")
+    extra = [F.col(c).alias(c) for c in keep]
+    receive = F.struct(F.col("Conta_Destino_ID").alias("Conta_ID"), *extra, F.col("Valor").alias("v_in"),
+                       no_money.alias("v_out"))
+    send = F.struct(F.col("Conta_Origem_ID").alias("Conta_ID"), *extra, no_money.alias("v_in"),
+                    F.col("Valor").alias("v_out"))
+    return transfers.select(F.inline(F.array(receive, send)))
+
+
 def net_flow_by_account(contas: DataFrame, transfers: DataFrame) -> DataFrame:
     """Per accepted account: money in, money out and their difference; 0.00 without transfers.
 
-    Both directions are folded into one aggregation over a two-way union, so the
-    transfers are shuffled once.
+    Each transfer is read once and split into its two legs, so both directions fold
+    into one aggregation and the transfers are scanned and shuffled once.
     """
-    no_money = F.lit(None).cast("decimal(15,2)")
-    legs = transfers.select(F.col("Conta_Destino_ID").alias("Conta_ID"), F.col("Valor").alias("v_in"),
-                            no_money.alias("v_out")).unionByName(
-        transfers.select(F.col("Conta_Origem_ID").alias("Conta_ID"), no_money.alias("v_in"),
-                         F.col("Valor").alias("v_out")))
+    legs = _legs(transfers)
     flows = (legs.where(F.col("Conta_ID").isNotNull()).groupBy("Conta_ID")
              .agg(_money_sum("v_in").alias("total_in"), _money_sum("v_out").alias("total_out")))
     zero = F.lit(0).cast(MONEY_SUM)
@@ -265,3 +276,53 @@ def dormant_accounts(transfers: DataFrame, accounts: DataFrame, days: int = 90)
     return joined.where(quiet).select(
         "Conta_ID", "Cliente_ID", "Agencia_ID", "Saldo", "last_activity",
         F.datediff(reference, F.col("last_activity")).cast("int").alias("days_inactive"))
+
+
+def loan_exposure_by_branch(agencias: DataFrame, contas: DataFrame, emprestimos: DataFrame) -> DataFrame:
+    """Per branch: borrowers holding an account there, their loans and contracted principal.
+
+    A loan belongs to a customer, not an account, so it is attributed to every
+    branch where its borrower holds an accepted account; a borrower with accounts in
+    two branches counts in both, and several accounts in one branch count once.
+    Loans are aggregated per borrower and accounts reduced to distinct (customer,
+    branch) pairs before the join, so neither side multiplies the other.
+    """
+    per_borrower = (emprestimos.where(F.col("Cliente_ID").isNotNull()).groupBy("Cliente_ID")
+                    .agg(_count().alias("loans"), F.sum("Valor_Contratado").alias("principal")))
+    holdings = (contas.where(F.col("Cliente_ID").isNotNull() & F.col("Agencia_ID").isNotNull())
+                .select("Cliente_ID", "Agencia_ID").distinct())
+    per_branch = (holdings.join(per_borrower, "Cliente_ID").groupBy("Agencia_ID")
+                  .agg(_count().alias("borrowers"), F.sum("loans").alias("loans"),
+                       F.sum("principal").cast(MONEY_SUM).alias("total_principal")))
+    branches = agencias.where(F.col("Agencia_ID").isNotNull()).select("Agencia_ID").distinct()
+    zero = F.lit(0).cast("bigint")
+    return branches.join(per_branch, "Agencia_ID", "left").select(
+        "Agencia_ID", F.coalesce(F.col("borrowers").cast("bigint"), zero).alias("borrowers"),
+        F.coalesce(F.col("loans").cast("bigint"), zero).alias("loans"),
+        F.coalesce("total_principal", F.lit(0).cast(MONEY_SUM)).alias("total_principal"))
+
+
+def balance_history_by_day(contas: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Per account and day with a dated transfer: money in, money out and the end-of-day balance.
+
+    The stored balance is taken as the opening balance before the first transfer;
+    each day's balance adds the running net flow up to that day.  An account ID
+    stored in several accepted rows opens with the sum of their balances
+    (account_rows says how many).  Legs are summed per (account, day) map-side
+    first, so a busy account reaches the window as at most one row per day; the
+    join and the window share one partitioning by account.
+    """
+    dated = transfers.where(F.col("Data_Hora").isNotNull()).withColumn("day", F.to_date("Data_Hora"))
+    legs = _legs(dated, "day")
+    zero = F.lit(0).cast(MONEY_SUM)
+    daily = (legs.where(F.col("Conta_ID").isNotNull()).groupBy("Conta_ID", "day")
+             .agg(F.coalesce(_money_sum("v_in"), zero).alias("money_in"),
+                  F.coalesce(_money_sum("v_out"), zero).alias("money_out")))
+    opening = (contas.where(F.col("Conta_ID").isNotNull()).groupBy("Conta_ID")
+               .agg(_count().cast("bigint").alias("account_rows"), _money_sum("Saldo").alias("opening_balance")))
+    net = (F.col("money_in") - F.col("money_out")).cast("decimal(26,2)")
+    upto = Window.partitionBy("Conta_ID").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = opening.join(daily, "Conta_ID")
+    return joined.select(
+        "Conta_ID", "day", "account_rows", "opening_balance", "money_in", "money_out", net.alias("net"),
+        (F.col("opening_balance") + F.sum(net).over(upto)).cast("decimal(28,2)").alias("balance"))

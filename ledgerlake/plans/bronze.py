@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import parse_event_time
 from ledgerlake.operators.audit import AUDIT_COLUMNS, DEFAULT_SOURCE, Batch
 from ledgerlake.operators.audit import stamp_audit_columns as stamp
+from ledgerlake.operators.audit import with_batch_id, with_lineage, with_load_time
 from ledgerlake.operators.merge import DEFAULT_RANGE_WIDTH, merge_by_key, read_keyed
 from ledgerlake.session import checked_join, path_exists, run_folder
-from ledgerlake.sources.sinks import raw_paths, read_csv, write_csv, write_dual_format
+from ledgerlake.sources.sinks import raw_paths, read_csv, write_csv, write_dual_format, write_parquet
 from ledgerlake.sources.tables import DELIVERY, in_delivery_order, read_bank, read_delivered, read_table
 from ledgerlake.specs import BANK_TABLES, CONTAS, TRANSACOES
 
@@ -33,6 +34,41 @@ def stamp_audit_columns(spark: SparkSession, root: str, source: str = DEFAULT_SO
     return stamp(read_table(spark, root, "Emprestimos"), Batch.start(source), "Emprestimos")
 
 
+def lineage_column(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Transfers followed by arquivo_origem, the '<source>::Transacoes' lineage label."""
+    return with_lineage(read_table(spark, root, "Transacoes"), Batch.start(source), "Transacoes")
+
+
+def batch_id_column(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Transfers followed by lote_id, one batch ID shared by all rows."""
+    return with_batch_id(read_table(spark, root, "Transacoes"), Batch.start(source))
+
+
+def load_time_column(spark: SparkSession, root: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Transfers followed by data_carga, one load time taken before the read."""
+    return with_load_time(read_table(spark, root, "Transacoes"), Batch.start(source))
+
+
+def sink_parquet(spark: SparkSession, root: str, out: str | None = None,
+                 source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Stamped transfers replacing transacoes_raw.parquet; rows read back from the file."""
+    out = out or run_folder(spark, "sink_parquet")
+    stamped = stamp(read_table(spark, root, "Transacoes"), Batch.start(source), "Transacoes")
+    parquet_path, _ = raw_paths(out, "Transacoes")
+    write_parquet(stamped, parquet_path)
+    return spark.read.schema(stamped.schema).parquet(parquet_path)
+
+
+def sink_csv(spark: SparkSession, root: str, out: str | None = None,
+             source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Stamped transfers replacing transacoes_raw.csv; rows read back with the stamped schema."""
+    out = out or run_folder(spark, "sink_csv")
+    stamped = stamp(read_table(spark, root, "Transacoes"), Batch.start(source), "Transacoes")
+    _, csv_path = raw_paths(out, "Transacoes")
+    write_csv(stamped, csv_path)
+    return read_csv(spark, csv_path, stamped.schema)
+
+
 def sink_dual_format(spark: SparkSession, root: str, out: str | None = None,
                      source: str = DEFAULT_SOURCE) -> DataFrame:
     """Stamped customers written to clientes_raw.parquet and clientes_raw.csv; rows read back from the CSV."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import conform, dedup, integrity, summaries
+from ledgerlake.sources.literal import TRANSFER_TYPES, literal_dimension as declared_transfer_types
 from ledgerlake.sources.tables import read_bank, read_delivered, read_table
 
 
@@ -50,6 +51,23 @@ def check_unique_cpf(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_unique(read_table(spark, root, "Clientes"), "CPF")
 
 
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated non-NULL values in every column a table declares unique."""
+    return integrity.check_declared_unique(_bank(spark, root))
+
+
+def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and converted column: how many stored values fail to convert to the declared type."""
+    return conform.conversion_report(_bank(spark, root, *conform.CONVERSIONS_BY_TABLE))
+
+
+def literal_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The four declared transfer types against the types used by transfers and the source lookup table."""
+    t = _bank(spark, root, "Transacoes", "Tipos_Transacao")
+    return integrity.transfer_type_coverage(t["Transacoes"], t["Tipos_Transacao"],
+                                            declared_transfer_types(spark))
+
+
 def duplicate_tax_ids_normalized(spark: SparkSession, root: str) -> DataFrame:
     return integrity.duplicate_tax_ids_normalized(read_table(spark, root, "Clientes"))
 
@@ -228,6 +246,35 @@ SELECT Emprestimo_ID, Cliente_ID, {MONEY_SQL.format(c='Valor_Contratado')} AS Va
 FROM emprestimos
 """
 
+REPEATED_UNIQUE_VALUES_SQL = """
+SELECT 'Clientes' AS table_name, 'CPF' AS column_name, CPF AS value, count(*) AS occurrences
+FROM clientes WHERE CPF IS NOT NULL GROUP BY CPF HAVING count(*) > 1
+"""
+
+_CONVERTED = [("Transacoes", "transacoes", "Valor", MONEY_SQL), ("Transacoes", "transacoes", "Data_Hora", EVENT_TIME_SQL),
+              ("Clientes", "clientes", "Data_Nascimento", ISO_DATE_SQL), ("Contas", "contas", "Saldo", MONEY_SQL),
+              ("Emprestimos", "emprestimos", "Valor_Contratado", MONEY_SQL),
+              ("Emprestimos", "emprestimos", "Parcelas", "TRY_CAST({c} AS INTEGER)"),
+              ("Emprestimos", "emprestimos", "Data_Contrato", ISO_DATE_SQL)]
+
+UNCONVERTIBLE_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{c}' AS column_name, count(*) AS rows, count({c}) AS non_null_values, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {conv.format(c=c)} IS NULL) AS unconvertible FROM {view}"
+    for name, view, c, conv in _CONVERTED)
+
+DECLARED_TYPES_VALUES = ", ".join(f"({i}, '{d}')" for i, d in TRANSFER_TYPES)
+
+TRANSFER_TYPE_COVERAGE_SQL = f"""
+WITH declared(Tipo_Transacao_ID, Descricao) AS (VALUES {DECLARED_TYPES_VALUES}),
+used AS (SELECT Tipo_Transacao_ID, count(*) AS transfers FROM transacoes GROUP BY 1),
+agrees AS (SELECT DISTINCT s.Tipo_Transacao_ID FROM tipos_transacao s
+           JOIN declared d ON d.Tipo_Transacao_ID = s.Tipo_Transacao_ID AND d.Descricao = s.Descricao)
+SELECT coalesce(d.Tipo_Transacao_ID, u.Tipo_Transacao_ID) AS Tipo_Transacao_ID, d.Descricao,
+       coalesce(u.transfers, 0) AS transfers,
+       coalesce(d.Tipo_Transacao_ID IN (SELECT Tipo_Transacao_ID FROM agrees), false) AS source_agrees
+FROM declared d FULL OUTER JOIN used u ON u.Tipo_Transacao_ID = d.Tipo_Transacao_ID
+"""
+
 DISTINCT_TRANSFER_ROWS_SQL = "SELECT DISTINCT * FROM transacoes"
 
 CORRECTED_TRANSFERS_SQL = """

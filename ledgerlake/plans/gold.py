@@ -108,6 +108,17 @@ def dormant_accounts(spark: SparkSession, root: str, days: int = 90) -> DataFram
     return summaries.dormant_accounts(accepted_transacoes(spark, root), accepted_contas(spark, root), days)
 
 
+def loan_exposure_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Per branch: borrowers with an accepted account there, their accepted loans and principal."""
+    return summaries.loan_exposure_by_branch(read_table(spark, root, "Agencias"), accepted_contas(spark, root),
+                                             accepted_emprestimos(spark, root))
+
+
+def balance_history_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per accepted account and active day: the balance implied by the stored one plus accepted net flows."""
+    return summaries.balance_history_by_day(accepted_contas(spark, root), accepted_transacoes(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 # Accepted Silver rows as CTEs, then one statement per summary; tests compare each with its job.
 
@@ -246,3 +257,34 @@ SELECT a.Conta_ID, a.Cliente_ID, a.Agencia_ID, a.Saldo, act.last_activity,
 FROM a LEFT JOIN act ON act.Conta_ID = a.Conta_ID
 WHERE act.last_activity IS NULL OR act.last_activity <= (SELECT d FROM ref) - 90
 """
+
+LOAN_EXPOSURE_PER_BRANCH_SQL = _ACCEPTED + """
+, per_borrower AS (SELECT Cliente_ID, count(*) AS loans, sum(Valor_Contratado) AS principal
+                   FROM loans WHERE Cliente_ID IS NOT NULL GROUP BY 1),
+holdings AS (SELECT DISTINCT Cliente_ID, Agencia_ID FROM a WHERE Cliente_ID IS NOT NULL AND Agencia_ID IS NOT NULL),
+per_branch AS (SELECT h.Agencia_ID, count(*) AS borrowers, sum(p.loans) AS loans,
+                      CAST(sum(p.principal) AS DECIMAL(25,2)) AS total_principal
+               FROM holdings h JOIN per_borrower p ON p.Cliente_ID = h.Cliente_ID GROUP BY 1)
+SELECT b.Agencia_ID, coalesce(p.borrowers, 0) AS borrowers, coalesce(p.loans, 0) AS loans,
+       coalesce(p.total_principal, 0) AS total_principal
+FROM (SELECT DISTINCT Agencia_ID FROM agencias WHERE Agencia_ID IS NOT NULL) b
+LEFT JOIN per_branch p ON p.Agencia_ID = b.Agencia_ID
+"""
+
+BALANCE_HISTORY_PER_DAY_SQL = _ACCEPTED + """
+, legs AS (
+  SELECT Conta_Destino_ID AS Conta_ID, CAST(Data_Hora AS DATE) AS day, Valor AS v_in, NULL AS v_out
+  FROM t WHERE Data_Hora IS NOT NULL
+  UNION ALL
+  SELECT Conta_Origem_ID, CAST(Data_Hora AS DATE), NULL, Valor FROM t WHERE Data_Hora IS NOT NULL),
+daily AS (SELECT Conta_ID, day, coalesce(CAST(sum(v_in) AS DECIMAL(25,2)), 0) AS money_in,
+                 coalesce(CAST(sum(v_out) AS DECIMAL(25,2)), 0) AS money_out
+          FROM legs WHERE Conta_ID IS NOT NULL GROUP BY 1, 2),
+opening AS (SELECT Conta_ID, count(*) AS account_rows, CAST(sum(Saldo) AS DECIMAL(25,2)) AS opening_balance
+            FROM a WHERE Conta_ID IS NOT NULL GROUP BY 1)
+SELECT o.Conta_ID, d.day, o.account_rows, o.opening_balance, d.money_in, d.money_out,
+       d.money_in - d.money_out AS net,
+       o.opening_balance + sum(d.money_in - d.money_out) OVER (
+         PARTITION BY o.Conta_ID ORDER BY d.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+FROM opening o JOIN daily d ON d.Conta_ID = o.Conta_ID
+"""

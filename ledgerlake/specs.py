@@ -23,6 +23,7 @@ class TableSpec:
     stem: str
     schema: StructType
     widths: dict[str, int] = field(default_factory=dict)
+    unique: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -51,6 +52,7 @@ CLIENTES = TableSpec(
     _schema(("Cliente_ID", LongType()), ("Nome", StringType()), ("CPF", StringType()),
             ("Data_Nascimento", StringType())),
     {"Nome": 100, "CPF": 11},
+    ("CPF",),
 )
 AGENCIAS = TableSpec(
     "Agencias",

@@ -200,3 +200,31 @@ def test_silver_load_keeps_delivery_order_of_many_source_files(spark, tmp_root):
     silver.silver_load(spark, source, out=f"{tmp_root}/many_out")
     loaded = spark.read.parquet(f"{tmp_root}/many_out/silver/transacoes")
     assert_same_rows(loaded.collect(), silver.silver_transacoes(spark, odd).collect())
+
+
+@pytest.mark.parametrize("job,column", [(bronze.lineage_column, "arquivo_origem"),
+                                        (bronze.batch_id_column, "lote_id"),
+                                        (bronze.load_time_column, "data_carga")])
+def test_single_audit_column_is_one_value_over_unchanged_rows(spark, job, column):
+    root = data_dir("odd")
+    stamped = job(spark, root, "bank")
+    assert stamped.columns == read_table(spark, root, "Transacoes").columns + [column]
+    values = [r[0] for r in stamped.select(column).distinct().collect()]
+    assert len(values) == 1 and values[0]
+    if column == "arquivo_origem":
+        assert values == ["bank::Transacoes"]
+    assert_same_rows(stamped.drop(column).collect(), source_rows(spark, root, "Transacoes"))
+
+
+@pytest.mark.parametrize("job,suffix", [(bronze.sink_parquet, "_raw.parquet"), (bronze.sink_csv, "_raw.csv")])
+def test_single_format_sinks_round_trip(spark, tmp_root, job, suffix):
+    root = data_dir("odd")
+    out = f"{tmp_root}/{job.__name__}"
+    back = job(spark, root, out)
+    assert os.path.isdir(f"{out}/transacoes{suffix}")
+    assert back.columns[-3:] == list(AUDIT_COLUMNS)
+    rows = source_rows(spark, root, "Transacoes")
+    if suffix == "_raw.csv":
+        # CSV writes NULL as an empty field, so an empty text value reads back as NULL.
+        rows = [tuple(None if v == "" else v for v in r) for r in rows]
+    assert_same_rows(back.drop(*AUDIT_COLUMNS).collect(), rows)
