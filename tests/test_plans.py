@@ -64,3 +64,16 @@ def test_bucketed_rollup_reads_transfers_without_shuffling_them(spark, tmp_root)
 def test_no_python_in_the_plan(spark, job):
     plan = plan_of(job(spark, data_dir("odd")))
     assert not re.search(r"ArrowEvalPython|BatchEvalPython|PythonUDF", plan)
+
+
+@pytest.mark.parametrize("job", [gold.net_flow_by_account, gold.balance_history_by_day])
+def test_both_legs_of_a_transfer_come_from_one_scan(spark, job):
+    plan = plan_of(job(spark, data_dir("odd")))
+    assert len(re.findall(r"Location: InMemoryFileIndex \[[^\]]*/transacoes\.parquet\]", plan)) == 1
+    assert "Generate" in plan and "Union" not in plan
+
+
+def test_conversion_report_scans_each_table_once(spark):
+    plan = plan_of(checks.conform_types(spark, data_dir("odd")))
+    locations = re.findall(r"Location: InMemoryFileIndex \[[^\]]*/(\w+)\.parquet\]", plan)
+    assert sorted(locations) == ["clientes", "contas", "emprestimos", "transacoes"]
