@@ -116,19 +116,27 @@ def silver_clientes(clientes: DataFrame, materialize: bool = False) -> tuple[Dat
     return _split(judged, accepted_cols, clientes.columns, materialize)
 
 
-def silver_contas(contas: DataFrame, clientes: DataFrame, agencias: DataFrame,
-                  materialize: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Balances as decimal(15,2); unconvertible balances and orphan owners or branches rejected."""
+def judge_contas(contas: DataFrame, clientes: DataFrame, agencias: DataFrame) -> DataFrame:
+    """contas with a reason column: the first failing account rule, or NULL for an accepted row."""
     flagged = _flag(contas, "Cliente_ID", contas, clientes, "Cliente_ID", "_oc")
     flagged = _flag(flagged, "Agencia_ID", contas, agencias, "Agencia_ID", "_ob")
-    judged = flagged.withColumn("reason", _first_reason([
+    return flagged.withColumn("reason", _first_reason([
         (conversion_failed(CONTAS_CONVERSIONS), "bad_value"),
         (F.col("_oc"), "orphan_customer"),
         (F.col("_ob"), "orphan_branch"),
-    ]))
-    accepted_cols = [F.col("Conta_ID"), F.col("Cliente_ID"), F.col("Agencia_ID"),
-                     to_money(F.col("Saldo")).alias("Saldo")]
-    return _split(judged, accepted_cols, contas.columns, materialize)
+    ])).drop("_oc", "_ob")
+
+
+def contas_accepted_columns() -> list[Column]:
+    """The Silver account columns: source columns with the balance as decimal(15,2)."""
+    return [F.col("Conta_ID"), F.col("Cliente_ID"), F.col("Agencia_ID"), to_money(F.col("Saldo")).alias("Saldo")]
+
+
+def silver_contas(contas: DataFrame, clientes: DataFrame, agencias: DataFrame,
+                  materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Balances as decimal(15,2); unconvertible balances and orphan owners or branches rejected."""
+    return _split(judge_contas(contas, clientes, agencias), contas_accepted_columns(), contas.columns,
+                  materialize)
 
 
 def normalize_card_type(c: Column) -> Column:

@@ -327,8 +327,8 @@ def upsert_transacoes_silver(spark: SparkSession, root: str, out: str | None = N
 
 
 __all__ = [
-    "AUDIT_COLUMNS", "bronze_extract_transacoes", "bulk_append", "cluster_by_key",
+    "AUDIT_COLUMNS", "batch_id_column", "bronze_extract_transacoes", "bulk_append", "cluster_by_key",
     "entry_self_transfer_count", "export_raw_csv", "full_load", "incremental_load_by_id",
-    "incremental_load_by_time", "load_manifest", "sink_dual_format", "stamp_audit_columns",
-    "upsert_transacoes_silver",
+    "incremental_load_by_time", "lineage_column", "load_manifest", "load_time_column", "sink_csv",
+    "sink_dual_format", "sink_parquet", "stamp_audit_columns", "upsert_transacoes_silver",
 ]

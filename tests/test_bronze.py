@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from conftest import BANK_STEMS, data_dir, duck
 from ledgerlake.operators.audit import AUDIT_COLUMNS, Batch, stamp_audit_columns
+from ledgerlake.operators import silver as silver_ops
+from ledgerlake.operators.merge import merge_judged
 from ledgerlake.plans import bronze, silver
 from ledgerlake.sources.sinks import raw_paths, read_csv, write_dual_format
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import DELIVERY, read_delivered, read_table
 from ledgerlake.specs import BANK_TABLES, CLIENTES
 
 TABLE_NAMES = [spec.name for spec in BANK_TABLES]
@@ -228,3 +230,38 @@ def test_single_format_sinks_round_trip(spark, tmp_root, job, suffix):
         # CSV writes NULL as an empty field, so an empty text value reads back as NULL.
         rows = [tuple(None if v == "" else v for v in r) for r in rows]
     assert_same_rows(back.drop(*AUDIT_COLUMNS).collect(), rows)
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_incremental_silver_accounts_equal_a_full_rebuild(spark, tmp_root, batches):
+    root = data_dir("odd")
+    got = silver.incremental_silver_contas(spark, root, out=f"{tmp_root}/inc_contas_{batches}",
+                                           batches=batches, width=50)
+    expected = duck(root).execute(silver.LAST_ACCEPTED_ACCOUNTS_SQL)
+    assert got.columns == [d[0] for d in expected.description]
+    assert_same_rows(got.collect(), expected.fetchall())
+
+
+def test_incremental_merge_judges_only_new_or_changed_accounts(spark, tmp_root):
+    root = data_dir("odd")
+    path = f"{tmp_root}/inc_judged/contas"
+    refs = {n: read_table(spark, root, n) for n in ("Clientes", "Agencias")}
+    calls = []
+
+    def judge(rows):
+        calls.append(1)
+        return silver_ops.judge_contas(rows, refs["Clientes"], refs["Agencias"])
+
+    delivered = read_delivered(spark, root, "Contas")
+    keys = delivered.select("Conta_ID").distinct().count()
+    assert merge_judged(spark, path, delivered, "Conta_ID", judge, width=50) == keys
+    # The same batch again: every key is stored with the same version, so nothing is judged.
+    assert merge_judged(spark, path, delivered, "Conta_ID", judge, width=50) == 0
+    # One account with a new balance in a later delivery is judged alone.
+    later = (delivered.where(F.col("Conta_ID") == 1).limit(1)
+             .withColumn("Saldo", F.lit(-1.5))
+             .withColumn(DELIVERY, F.struct(F.lit("zz_later.parquet").alias("file"), F.lit(0).cast("bigint").alias("row"))))
+    assert merge_judged(spark, path, later, "Conta_ID", judge, width=50) == 1
+    stored = spark.read.parquet(path).where(F.col("Conta_ID") == 1).collect()
+    assert len(stored) == 1 and stored[0]["Saldo"] == -1.5
+    assert spark.read.parquet(path).count() == keys
