@@ -27,6 +27,14 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
 
 
+def settled(column: Column) -> Column:
+    """column as the only element of an exploded array, which the optimizer doesn't fold into later steps.
+
+    Without it a filter on a result would work out the word windows anew for each of their elements.
+    """
+    return F.explode(F.array(column))
+
+
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """docs with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words; a null text has none.
 
@@ -41,14 +49,14 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda i: F.struct(F.xxhash64(F.get("q_words", i), F.get("q_words", i + 1), F.get("q_words", i + 2)).alias("hash"), i.alias("at")))))
     again = F.filter("q_windows", lambda w, i: (w["hash"] == F.get("q_windows", i - 1)["hash"]).eqNullSafe(True)
                      | (w["hash"] == F.get("q_windows", i + 1)["hash"]).eqNullSafe(True))
-    return (docs.withColumn("q_words", words(whole)).withColumn("q_lines", lines)
-            .withColumn("q_windows", windows).withColumn("q_again", F.transform(again, lambda w: w["at"]))
+    return (docs.withColumn("q_words", settled(words(whole))).withColumn("q_lines", lines)
+            .withColumn("q_windows", settled(windows)).withColumn("q_again", settled(F.transform(again, lambda w: w["at"])))
             .withColumn("n_words", F.size("q_words").cast("long"))
             .withColumn("word_chars", F.length(F.array_join("q_words", "")).cast("long"))
             .withColumn("n_symbols", F.length(F.regexp_replace(whole, r"[^#*$%&|<>]++", "")).cast("long"))
             .withColumn("n_dup_lines", (F.size("q_lines") - F.size(F.array_distinct("q_lines"))).cast("long"))
-            .withColumn("n_repeat_words", F.coalesce(F.size(F.array_distinct(F.concat(
-                "q_again", F.transform("q_again", lambda i: i + 1), F.transform("q_again", lambda i: i + 2)))), F.lit(0)).cast("long"))
+            .withColumn("n_repeat_words", settled(F.coalesce(F.size(F.array_distinct(F.concat(
+                "q_again", F.transform("q_again", lambda i: i + 1), F.transform("q_again", lambda i: i + 2)))), F.lit(0)).cast("long")))
             .drop("q_words", "q_lines", "q_windows", "q_again"))
 
 
@@ -95,7 +103,7 @@ def judge_quality(docs: DataFrame, host: str = "source", text: str = "text") ->
     left = F.when(F.col("clean_text").eqNullSafe(F.col(text)), F.col("n_words")) \
         .otherwise(F.size(words(F.col("clean_text"))).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
-    return (counted.withColumn("clean_text", clean).withColumn("words_left", left).withColumn("base_failed", failed)
+    return (counted.withColumn("clean_text", settled(clean)).withColumn("words_left", left).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= MIN_WORDS)
                         & (F.col("words_left") >= MIN_SHARE_LEFT * F.col("n_words")))
             .drop("q_boilerplate"))
