@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
 from ledgerlake.llm.word_runs import RunHasher, joined_words
+from ledgerlake.session import fits_broadcast
 
 RUN = 13
 BLOCK = (RUN + 1) // 2
 CHUNK_RUNS = 1 << 20
 NO_ID = 2**63 - 1
+# Most keys (8 bytes each) that are sent to every executor.
+BROADCAST_KEYS = 5_000_000
 
 PACKED = "slice int, kind int, keys binary, ids binary, counts binary, codes binary"
 HITS = "row_key long, slice int, places binary"
@@ -44,7 +47,10 @@ def slice_of(codes: np.ndarray, slices: int) -> np.ndarray:
 
 
 def pack(keys: list[int], ids: list[int], codes: list[np.ndarray], slices: int, kind: int, width: str) -> list[tuple]:
-    """One row for each slice: document keys and ids, their numbers of codes, and the codes in text order."""
+    """One row for each slice: its codes in text order, and what their reader needs of their documents.
+
+    Probes carry document keys; the second step (of 8-byte codes) compares document ids too.
+    """
     flat = np.concatenate(codes)
     if not len(flat):
         return []
@@ -56,21 +62,23 @@ def pack(keys: list[int], ids: list[int], codes: list[np.ndarray], slices: int,
     rows = []
     bounds = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1, [len(part)]))
     for a, b in zip(bounds[:-1], bounds[1:]):
+        if kind == 0 and width == AnchorIndex.width:
+            rows.append((int(part[a]), kind, b"", b"", b"", np.unique(flat[a:b]).tobytes()))
+            continue
         own = owner[a:b]
         first = np.concatenate(([0], np.flatnonzero(np.diff(own)) + 1))
         counts = np.diff(np.concatenate((first, [b - a]))).astype(np.uint32)
-        rows.append((int(part[a]), kind, key_array[own[first]].tobytes(), id_array[own[first]].tobytes() if kind >= 0 else b"",
-                     counts.tobytes(), flat[a:b].tobytes()))
+        rows.append((int(part[a]), kind, key_array[own[first]].tobytes() if kind else b"",
+                     id_array[own[first]].tobytes() if width == FirstHolders.width else b"", counts.tobytes(), flat[a:b].tobytes()))
     return rows
 
 
 def _unpack(row: dict, width: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, ids, places within the document's codes of this slice, and codes."""
+    """Keys, ids, places within the document's codes of this slice, and codes; what the row lacks is empty."""
     counts = np.frombuffer(row["counts"], np.uint32).astype(np.int64)
     places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    ids = np.frombuffer(row["ids"], np.int64)
-    return (np.repeat(np.frombuffer(row["keys"], np.int64), counts), np.repeat(ids, counts) if len(ids) else ids,
-            places, np.frombuffer(row["codes"], width))
+    keys, ids = (np.repeat(x, counts) if len(x) else x for x in (np.frombuffer(row[n], np.int64) for n in ("keys", "ids")))
+    return keys, ids, places, np.frombuffer(row["codes"], width)
 
 
 def _hit_rows(part: int, keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
@@ -241,17 +249,19 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     def grouped(hits: DataFrame) -> DataFrame:
         return hits.groupBy("row_key").agg(F.collect_list(F.struct("slice", "places")).alias("hits"))
 
-    anchors = grouped(_look_up(rows.mapInArrow(_packer(_blocks_and_runs, slices, "<u4"), PACKED), slices, AnchorIndex))
+    anchors = stored(grouped(_look_up(rows.mapInArrow(_packer(_blocks_and_runs, slices, "<u4"), PACKED), slices, AnchorIndex)), "anchors")
     keyed = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(key), F.col(text)).alias("row_key"), F.col(text).alias("text"))
-    # Texts meet their anchors once; the later steps only need those that have some.
-    met = stored(keyed.join(anchors, "row_key", "left"), "anchored_texts")
+    # Most texts have no repeated anchor; while the keys of the others fit in memory, those texts aren't shuffled.
+    some = anchors.select("row_key")
+    some = F.broadcast(some) if fits_broadcast(some, BROADCAST_KEYS) else some
+    met = stored(keyed.join(some, "row_key", "left_semi").join(anchors.hint("merge"), "row_key"), "anchored_texts")
 
     def suspects(hasher: RunHasher, row_key: int, doc: int, body: str | None, hits: list[dict]) -> tuple[np.ndarray, np.ndarray]:
         runs, near = _candidates(hasher, slices, body, hits)
         return runs[near], runs[near]
 
-    some = met.where("hits is not null").select("row_key", F.coalesce("key", F.lit(NO_ID)).cast("long").alias("id"), "text", "hits")
-    later = grouped(_look_up(some.mapInArrow(_packer(suspects, slices, "<u8"), PACKED), slices, FirstHolders)) \
+    near = met.select("row_key", F.coalesce("key", F.lit(NO_ID)).cast("long").alias("id"), "text", "hits")
+    later = grouped(_look_up(near.mapInArrow(_packer(suspects, slices, "<u8"), PACKED), slices, FirstHolders)) \
         .withColumnRenamed("hits", "later")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,8 +284,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     place = F.to_json(F.struct(F.col("key").alias("k")))
     none = F.lit(None).cast("array<struct<slice:int,places:binary>>")
-    texts = met.where("hits is null").select(place.alias("place"), "text", "hits", none.alias("later")).union(
-        met.where("hits is not null").join(later, "row_key", "left").select(place, "text", "hits", "later"))
+    texts = keyed.join(some, "row_key", "left_anti").select(place.alias("place"), "text", none.alias("hits"), none.alias("later")).union(
+        met.join(later, "row_key", "left").select(place, "text", "hits", "later"))
     kind = docs.schema[key].dataType.simpleString()
     return texts.mapInArrow(cut, "place string, n_words long, n_removed long, kept_text string").select(
         F.from_json("place", f"k {kind}")["k"].alias(key), "n_words", "n_removed", "kept_text")
