@@ -33,13 +33,22 @@ BATCH_CHARS = 1 << 21
 class WordEncoder:
     """Encodes texts as the tokenizer does, but each distinct word only once for each worker process.
 
-    It holds for tokenizers that split at white space and treat what lies between on its own.
+    It holds for tokenizers that ignore case, split texts into runs of letters, digits and other signs,
+    and encode each run on its own.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
         self.tokenizer_json, self.end = tokenizer_json, struct.pack("<I", end_id)
         self.tokenizer, self.known = None, {"": b""}
 
+    @staticmethod
+    def _plain(word: str) -> tuple[str, ...]:
+        """Parts that encode to the same ids: letters in lower case, and a full stop or comma behind them."""
+        core, end = (word[:-1], (word[-1],)) if word[-1] in ".," else (word, ())
+        if not core.isalpha():
+            return (word,)
+        return (core if "Σ" in core or "İ" in core else core.lower(), *end)
+
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
         if self.tokenizer is None:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -47,12 +56,18 @@ class WordEncoder:
 
             self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        new = list(set().union(*split).difference(self.known))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, s)) + self.end for s in split]
+        full = len(self.known) > CACHED_WORDS  # frequent words are met early, so later ones aren't kept
+        new = set().union(*split).difference(self.known)
+        plain = {word: self._plain(word) for word in new}
+        missing = list({part for parts in plain.values() for part in parts}.difference(self.known))
+        for part, coded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
+            self.known[part] = struct.pack(f"<{len(coded.ids)}I", *coded.ids)
+        for word, parts in plain.items():
+            self.known[word] = b"".join([self.known[part] for part in parts])
+        encoded = [b"".join(map(self.known.__getitem__, s)) + self.end for s in split]
+        for word in new.union(missing) if full else ():
+            del self.known[word]
+        return encoded
 
 
 def write_shard(path: str, documents: Iterator[tuple[object, bytes]]) -> tuple[int, int]:
