@@ -28,6 +28,8 @@ from ledgerlake.session import fits_broadcast
 RUN = 13
 BLOCK = (RUN + 1) // 2
 CHUNK_RUNS = 1 << 20
+# A slice of the hash range gets the hashes of about so much text; each slice is one task.
+SLICE_BYTES, LEAST_SLICES = 64 << 20, 16
 NO_ID = 2**63 - 1
 # Most keys (8 bytes each) that are sent to every executor.
 BROADCAST_KEYS = 5_000_000
@@ -241,8 +243,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     texts have no words.  Rows with equal keys don't count as earlier than each other; null keys
     come last and keep to themselves in the same way.  Runs are compared by 64-bit hashes.
     """
-    spark = docs.sparkSession
-    slices = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+    slices = max(LEAST_SLICES, -(-size // SLICE_BYTES))
     rows = docs.select(F.xxhash64(F.col(key), F.col(text)).alias("row_key"), F.coalesce(F.col(key), F.lit(NO_ID)).cast("long").alias("id"),
                        F.col(text).alias("text"))
 
