@@ -3,7 +3,8 @@
 Documents with equal sets are one class from the start.  Other pairs must agree on all four values
 of one of BANDS min-hash bands; at a similarity of 0.75 a pair misses every band with a chance
 below 1e-9, so no link is lost in practice.  Each document is first compared with the document that
-it meets most often.  Then all pairs that meet in a band and aren't connected yet are compared too.
+it meets most often.  Then what meets in a band and isn't connected yet is compared
+pair by pair, first by short sketches.
 
 Comparisons are exact.  The candidates of one document are stored as a prefix tree of their
 shingles in one global order (by hash).  The document's own set walks down the tree once: shared
@@ -29,6 +30,8 @@ SHINGLE = 5
 PERCENT = 75
 BANDS, BAND_ROWS = 56, 4
 TREE_SETS = 64
+# Over six standard deviations of a sketch's error at the limit.
+LIKELY = 0.18
 NO_ID = 2**63 - 1
 
 
@@ -38,8 +41,8 @@ def shingles(hasher: RunHasher, text: str | None, width: int = SHINGLE) -> np.nd
     return np.unique(hasher(words, min(width, words.count(b" ") + 1))) if words else np.zeros(0, np.uint64)
 
 
-def band_codes(grams: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Hash of each band's min-hash values."""
+def band_codes(grams: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """Hash of each band's min-hash values, and the lowest byte of all values."""
     low = grams.astype(np.uint32)
     least = np.full(len(factors), 2**32 - 1, np.uint32)
     for i in range(0, len(low), 4096):
@@ -47,7 +50,7 @@ def band_codes(grams: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> n
     codes = np.arange(1, BANDS + 1, dtype=np.uint64)
     for column in least.reshape(BANDS, BAND_ROWS).T:
         codes = mix(codes * np.uint64(0x9E3779B97F4A7C15) + column)
-    return codes.view(np.int64)
+    return codes.view(np.int64), least.astype(np.uint8).tobytes()
 
 
 class PrefixTree:
@@ -101,16 +104,19 @@ def _describe(factors: np.ndarray, offsets: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RunHasher()
         for batch in batches:
-            sizes, sums, mixes, bands = [], [], [], []
+            sizes, sums, mixes, bands, sketches = [], [], [], [], []
             for text in batch.column(1).to_pylist():
                 grams = shingles(hasher, text)
                 sizes.append(len(grams))
                 sums.append(int(grams.sum(dtype=np.uint64).view(np.int64)))
                 mixes.append(int(mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)))
-                bands.append(band_codes(grams, factors, offsets) if len(grams) else None)
+                band, sketch = band_codes(grams, factors, offsets) if len(grams) else (None, None)
+                bands.append(band)
+                sketches.append(sketch)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(mixes, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["row_key", "id", "n_shingles", "sum", "mix", "bands"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["row_key", "id", "n_shingles", "sum", "mix", "bands", "sketch"])
 
     return run
 
@@ -148,6 +154,34 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _links(list(linked(group[0], own, names, sets)))
 
 
+def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of different parts within a band that may be similar by their sketches, from rows in order of band.
+
+    A sketch's share of equal bytes lies within LIKELY of the similarity.  Where it's clearly high, one pair
+    between a document and another part is enough to link them.
+    """
+    band, size = None, 0
+    names, parts, sketches = np.zeros(64, np.int64), np.zeros(64, np.int64), np.zeros((64, BANDS * BAND_ROWS), np.uint8)
+    for batch in batches:
+        found = []
+        for new_band, name, part, sketch in zip(*(c.to_pylist() for c in batch.columns)):
+            if new_band != band:
+                band, size = new_band, 0
+            if size == len(names):
+                names, parts, sketches = (np.concatenate((x, np.zeros_like(x))) for x in (names, parts, sketches))
+            own = np.frombuffer(sketch, np.uint8)
+            other = np.flatnonzero(parts[:size] != part)
+            if len(other):
+                share = (sketches[other] == own).mean(axis=1)
+                sure = np.flatnonzero(share >= PERCENT / 100 + LIKELY)
+                unsure = np.flatnonzero((share >= PERCENT / 100 - LIKELY) & (share < PERCENT / 100 + LIKELY))
+                one_each = sure[np.unique(parts[other[sure]], return_index=True)[1]]
+                found += [(int(names[i]), name) for i in other[np.concatenate((one_each, unsure))]]
+            names[size], parts[size], sketches[size] = name, part, own
+            size += 1
+        yield _links(found)
+
+
 def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
@@ -201,7 +235,7 @@ def _groups(docs: DataFrame, key: str, text: str) -> DataFrame:
     offsets = rng.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32)
     texts = docs.select(F.xxhash64(F.col(key), F.col(text)).alias("row_key"), F.col(text).alias("text"),
                         F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"))
-    known = stored(texts.mapInArrow(_describe(factors, offsets), "row_key long, id long, n_shingles long, sum long, mix long, bands array<long>"),
+    known = stored(texts.mapInArrow(_describe(factors, offsets), "row_key long, id long, n_shingles long, sum long, mix long, bands array<long>, sketch binary"),
                    "shingle_facts")
 
     # Equal sets are one class, named after the row with its smallest key.
@@ -218,14 +252,13 @@ def _groups(docs: DataFrame, key: str, text: str) -> DataFrame:
     links = verified_links(best.select(F.col("best.hub").alias("a"), F.col("class").alias("b")), texts)
     labels = connected_components(links)
 
-    # What still lies apart within a band is compared pair by pair.
+    # Documents that meet in a band but still lie apart are compared by their sketches first.
     placed = together.join(labels, F.col("class") == F.col("id"), "left") \
-        .select("band", "class", "n_shingles", F.coalesce("component", "class").alias("part"))
+        .select("band", "class", F.coalesce("component", "class").alias("part"))
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("band")
-    apart = stored(placed.join(mixed, "band"), "unlinked_members")
-    rest = (apart.alias("a").join(apart.alias("b"), "band").where("a.class < b.class and a.part <> b.part")
-            .where(f"100 * least(a.n_shingles, b.n_shingles) >= {PERCENT} * greatest(a.n_shingles, b.n_shingles)")
-            .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct())
+    apart = placed.join(mixed, "band").join(known.select(F.col("row_key").alias("class"), "sketch").dropDuplicates(["class"]), "class")
+    rest = (apart.select("band", "class", "part", "sketch").repartition("band").sortWithinPartitions("band", "class")
+            .mapInArrow(_likely_pairs, "a long, b long").distinct())
     more = verified_links(rest, texts)
     if not more.isEmpty():
         labels = connected_components(links.union(more))
