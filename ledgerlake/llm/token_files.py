@@ -57,18 +57,22 @@ class WordEncoder:
             self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         full = len(self.known) > CACHED_WORDS  # frequent words are met early, so later ones aren't kept
-        new = set().union(*split).difference(self.known)
+        coded = [list(map(self.known.get, s)) for s in split]
+        new = {w for s, found in zip(split, coded) if None in found for w, ids in zip(s, found) if ids is None}
         plain = {word: self._plain(word) for word in new}
         missing = list({part for parts in plain.values() for part in parts}.difference(self.known))
-        for part, coded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.known[part] = struct.pack(f"<{len(coded.ids)}I", *coded.ids)
+        self._encode(missing)
         for word, parts in plain.items():
             self.known[word] = b"".join([self.known[part] for part in parts])
-        encoded = [b"".join(map(self.known.__getitem__, s)) + self.end for s in split]
+        encoded = [b"".join(map(self.known.__getitem__, s) if None in found else found) + self.end for s, found in zip(split, coded)]
         for word in new.union(missing) if full else ():
             del self.known[word]
         return encoded
 
+    def _encode(self, parts: list[str]) -> None:
+        for part, coded in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.known[part] = struct.pack(f"<{len(coded.ids)}I", *coded.ids)
+
 
 def write_shard(path: str, documents: Iterator[tuple[object, bytes]]) -> tuple[int, int]:
     """Write one file and return its numbers of documents and ids; it appears under its name when whole."""
