@@ -10,7 +10,7 @@ MASK_PREFIX = "**** **** **** "
 # A branch name is this word and a space, then the city.
 BRANCH_PREFIX = "Agência "
 
-MASKED_PATTERN = r"^\*\*\*\* \*\*\*\* \*\*\*\* [0-9]{4}$"
+MASKED_PATTERN = r"^\*\*\*\* \*\*\*\* \*\*\*\* [0-9]{4}\z"
 
 
 def normalize_tax_id(c: Column) -> Column:
@@ -34,5 +34,5 @@ def prefix_label(c: Column) -> Column:
 
 
 def fold_accents(c: Column) -> Column:
-    """Lower-case c and drop the accents used in Portuguese words."""
-    return F.translate(F.lower(c), "áàâãäéèêëíìîïóòôõöúùûüç", "aaaaaeeeeiiiiooooouuuuc")
+    """Lower-case c and drop the accents used in Portuguese words, also those stored as characters of their own."""
+    return F.translate(F.regexp_replace(F.lower(c), "[\u0300-\u036f]", ""), "áàâãäéèêëíìîïóòôõöúùûüç", "aaaaaeeeeiiiiooooouuuuc")

@@ -219,7 +219,7 @@ def card_leak_scan(cartoes: DataFrame) -> DataFrame:
     """Stored card numbers not in masked form, re-masked so no more than four characters show."""
     value = F.col("Numero_Cartao_Mascarado")
     digits = F.regexp_replace(value, "[ -]", "")
-    kind = F.when(digits.rlike("^[0-9]{13,19}$"), F.lit("full_number")).otherwise(F.lit("other"))
+    kind = F.when(digits.rlike(r"^[0-9]{13,19}\z"), F.lit("full_number")).otherwise(F.lit("other"))
     return cartoes.where(value.isNotNull() & ~is_masked(value)).select(
         "Cartao_ID", "Conta_ID", kind.alias("leak_kind"), mask_card_number(value).alias("remasked"))
 

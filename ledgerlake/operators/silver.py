@@ -101,7 +101,7 @@ def silver_clientes(clientes: DataFrame, materialize: bool = False) -> tuple[Dat
     cpf = F.translate(strip_outer_space(F.col("CPF")), ".-", "")
     judged = clientes.withColumn("_cpf", cpf).withColumn("reason", _first_reason([
         (conversion_failed(CLIENTES_CONVERSIONS), "bad_date"),
-        (F.col("_cpf").isNotNull() & ~F.col("_cpf").rlike("^[0-9]{11}$"), "bad_cpf"),
+        (F.col("_cpf").isNotNull() & ~F.col("_cpf").rlike(r"^[0-9]{11}\z"), "bad_cpf"),
         (F.char_length(F.col("Nome")) > 100, "too_long"),
     ]))
     # Among rows still valid, the lowest Cliente_ID keeps each CPF.

@@ -175,7 +175,7 @@ def top_receiving_accounts(transfers: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("_one").orderBy(F.col("total_in").desc_nulls_last(), F.col("Conta_ID").asc())
     return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"), "Conta_ID", "transfers", "total_in",
-        (F.col("total_in").cast("double") / F.col("all_in").cast("double")).alias("share"))
+        F.try_divide(F.col("total_in").cast("double"), F.col("all_in").cast("double")).alias("share"))
 
 
 def approx_daily_accounts(transfers: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -197,7 +197,7 @@ def extract_by_id(spark: SparkSession, transacoes: DataFrame, out: str, batch: B
     top = seen.get["top"]
     new_mark = int(top) if top is not None else mark
     save_mark(spark, out, job, batch.lote_id, str(new_mark))
-    rows = spark.read.parquet(table_path).where(F.col("lote_id") == batch.lote_id)
+    rows = spark.read.schema(picked.schema).parquet(table_path).where(F.col("lote_id") == batch.lote_id)
     return rows.select(*picked.columns), new_mark
 
 
@@ -221,13 +221,13 @@ def extract_by_time(spark: SparkSession, transacoes: DataFrame, out: str, batch:
     top = seen.get["top"]
     new_mark = top if top is not None else mark
     save_mark(spark, out, job, batch.lote_id, new_mark)
-    rows = spark.read.parquet(table_path).where(F.col("lote_id") == batch.lote_id)
+    rows = spark.read.schema(picked.schema).parquet(table_path).where(F.col("lote_id") == batch.lote_id)
     return rows.select(*picked.columns), new_mark
 
 
-def incremental_load_by_id(spark: SparkSession, root: str, out: str | None = None, mark: int = 0,
+def incremental_load_by_id(spark: SparkSession, root: str, out: str | None = None, mark: int | None = None,
                            source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Incremental Bronze extract of transfers above an ID mark (0 on a first run)."""
+    """Incremental Bronze extract of transfers above an ID mark; by default the one stored below out."""
     out = out or run_folder(spark, "incremental_load_by_id")
     rows, _ = extract_by_id(spark, read_table(spark, root, "Transacoes"), out, Batch.start(source), mark)
     return rows

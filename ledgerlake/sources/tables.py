@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.specs import BANK_TABLES, BY_NAME, TableSpec
@@ -31,15 +31,23 @@ def read_bank(spark: SparkSession, root: str, names: list[str] | None = None) ->
     return {spec.name: read_table(spark, root, spec) for spec in specs}
 
 
+def file_order() -> Column:
+    """File name of a row, with the number of a part file padded so that text order is number order."""
+    name = F.col("_metadata.file_name")
+    number = F.regexp_extract(name, r"^part-(\d+)", 1)
+    return F.when(number == "", name).otherwise(
+        F.concat(F.lit("part-"), F.lpad(number, 20, "0"), F.regexp_replace(name, r"^part-\d+", "")))
+
+
 def with_delivery_order(df: DataFrame) -> DataFrame:
     """Add the delivery position of each row: its file name and row index within that file.
 
-    A later row of a file is a later delivery; files are ordered by name.  The value
+    A later row of a file is a later delivery; files are ordered by name, part files by number.  The value
     comes from the file itself, so it does not depend on partitioning or task retries.
     """
     return df.withColumn(
         DELIVERY,
-        F.struct(F.col("_metadata.file_name").alias("file"),
+        F.struct(file_order().alias("file"),
                  F.col("_metadata.row_index").alias("row")),
     )
 
@@ -58,6 +66,6 @@ def in_delivery_order(df: DataFrame) -> DataFrame:
     """
     if len(df.inputFiles()) <= 1:
         return df
-    position = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    position = [file_order(), F.col("_metadata.row_index")]
     return (df.withColumn("_f", position[0]).withColumn("_r", position[1])
             .repartitionByRange("_f", "_r").sortWithinPartitions("_f", "_r").drop("_f", "_r"))

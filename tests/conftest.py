@@ -5,19 +5,11 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-BANK_STEMS = ("clientes", "agencias", "contas", "cartoes", "tipos_transacao", "transacoes", "emprestimos")
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,11 +27,3 @@ def spark():
 @pytest.fixture(scope="session")
 def tmp_root():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the seven bank tables of folder as views."""
-    con = duckdb.connect()
-    for stem in BANK_STEMS:
-        con.execute(f"CREATE VIEW {stem} AS SELECT * FROM read_parquet('{folder}/{stem}.parquet')")
-    return con

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import BANK_STEMS, data_dir, duck
+from bank_tables import BANK_STEMS, data_dir, duck
 from ledgerlake.operators.audit import AUDIT_COLUMNS, Batch, stamp_audit_columns
 from ledgerlake.operators import silver as silver_ops
 from ledgerlake.operators.merge import merge_judged

@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from bank_tables import data_dir
 from ledgerlake.operators import synth as synth_ops
 from ledgerlake.plans import bronze, checks, gold, silver
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_dir, duck
+from bank_tables import data_dir, duck
 from ledgerlake.functions import round_money
 from ledgerlake.operators import assign, synth as synth_ops
 from ledgerlake.plans import columns, gold, synth
