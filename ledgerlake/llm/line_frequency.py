@@ -13,7 +13,7 @@ from ledgerlake.llm.storage import stored
 from ledgerlake.session import fits_broadcast
 
 SPACE = r"[\x20\x09-\x0D]+"
-BLANKS = F.lit("\x20\x09\x0a\x0b\x0c\x0d")
+BLANKS = "\x20\x09\x0a\x0b\x0c\x0d"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 50
 LINE_SHARE = 0.1
@@ -23,7 +23,7 @@ MIN_SHARE_LEFT = 0.5
 
 def words(text: Column) -> Column:
     """Runs of characters other than ASCII white space."""
-    trimmed = F.btrim(text, BLANKS)
+    trimmed = F.btrim(text, F.lit(BLANKS))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
 
 
@@ -43,7 +43,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     3-word windows that occur again in the text.  Windows are compared by a 64-bit hash.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, BLANKS) != "")
+    lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     windows = F.when(F.size("q_words") >= 3, F.sort_array(F.transform(
         F.sequence(F.lit(0), F.size("q_words") - 3),
         lambda i: F.struct(F.xxhash64(F.get("q_words", i), F.get("q_words", i + 1), F.get("q_words", i + 2)).alias("hash"), i.alias("at")))))
@@ -62,7 +62,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def line_hash(line: Column) -> Column:
     """Hash of a line in lower case without outer blanks; null if it has no word."""
-    normal = F.lower(F.btrim(line, BLANKS))
+    normal = F.lower(F.btrim(line, F.lit(BLANKS)))
     return F.when(normal != "", F.xxhash64(normal))
 
 
