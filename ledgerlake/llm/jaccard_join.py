@@ -3,8 +3,8 @@
 Documents with equal sets are one class from the start.  Other pairs must agree on all four values
 of one of BANDS min-hash bands; at a similarity of 0.75 a pair misses every band with a chance
 below 1e-9, so no link is lost in practice.  Each document is first compared with the document that
-it meets most often.  Then what meets in a band and isn't connected yet is compared
-pair by pair, first by short sketches.
+it meets most often.  Then what meets in a band and isn't connected yet is compared inside tasks by
+sketches and samples, which leave about one pair for each document to link.
 
 Comparisons are exact.  The candidates of one document are stored as a prefix tree of their
 shingles in one global order (by hash).  The document's own set walks down the tree once: shared
@@ -32,6 +32,9 @@ BANDS, BAND_ROWS = 56, 4
 TREE_SETS = 64
 # Over six standard deviations of a sketch's error at the limit.
 LIKELY = 0.18
+# Shingles of a text that are compared before its whole set is, and documents in a block of a large band.
+SAMPLE = 512
+TILE = 1024
 NO_ID = 2**63 - 1
 
 
@@ -154,32 +157,71 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _links(list(linked(group[0], own, names, sets)))
 
 
-def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different parts within a band that may be similar by their sketches, from rows in order of band.
+def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The SAMPLE smallest shingles of each text in order, as 32-bit codes; a short text's sample is its whole set."""
+    hasher = RunHasher()
+    for batch in batches:
+        least = [(shingles(hasher, t)[:SAMPLE] >> np.uint64(32)).astype(np.uint32).tobytes() for t in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(least, pa.binary())], ["row_key", "sample"])
+
+
+def open_pairs(at: int, names: list[int], parts: list[int], bands: np.ndarray, sketches: np.ndarray,
+               sizes: np.ndarray, samples: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs between different parts that are worth an exact comparison, of documents that meet in band number at.
 
-    A sketch's share of equal bytes lies within LIKELY of the similarity.  Where it's clearly high, one pair
-    between a document and another part is enough to link them.
+    Parts that a pair surely links count as one from then on, so a group of n similar documents gives
+    about n pairs.  Pairs that already met in an earlier band were judged there.
     """
-    band, size = None, 0
-    names, parts, sketches = np.zeros(64, np.int64), np.zeros(64, np.int64), np.zeros((64, BANDS * BAND_ROWS), np.uint8)
+    names, parts, found = np.array(names), np.array(parts), []
+    codes = np.unique(np.concatenate(samples), return_inverse=True)[1]
+    codes = np.split(codes, np.cumsum([len(s) for s in samples])[:-1])
+    upto = np.array([c[-1] if n > SAMPLE else 2**62 for c, n in zip(codes, sizes)])
+    own = np.zeros(max(int(c[-1]) for c in codes) + 1, bool)
+    for i in range(1, len(names)):
+        other = np.flatnonzero(parts[:i] != parts[i])
+        other = other[(sketches[other] == sketches[i]).mean(axis=1) >= PERCENT / 100 - LIKELY] if len(other) else other
+        other = other[~(bands[other, :at] == bands[i, :at]).any(axis=1)] if len(other) else other
+        if not len(other):
+            continue
+        own[codes[i]] = True
+        flat, starts = np.concatenate([codes[j] for j in other]), np.cumsum([0] + [len(codes[j]) for j in other[:-1]])
+        # Both samples are complete up to the smaller of their last codes.
+        shared = np.add.reduceat(own[flat], starts, dtype=np.int64)
+        held = np.add.reduceat(flat <= upto[i], starts, dtype=np.int64)
+        either = held + np.searchsorted(codes[i], np.minimum(upto[i], upto[other]), "right") - shared
+        own[codes[i]] = False
+        slack = np.where((sizes[other] <= SAMPLE) & (sizes[i] <= SAMPLE), 3 / either, 2.6 / np.sqrt(either))
+        above = shared / either - PERCENT / 100
+        sure = other[above >= slack]
+        joined, one_each = np.unique(parts[sure], return_index=True)
+        unsure = other[np.abs(above) < slack]
+        unsure = unsure[~np.isin(parts[unsure], joined)]
+        found += [(int(names[j]), int(names[i])) for j in np.concatenate((sure[one_each], unsure))]
+        if len(joined):
+            parts[np.isin(parts, joined)] = parts[i]
+    return found
+
+
+def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """open_pairs of each tile, from rows (tile, at, class, part, n_shingles, bands, sketch, sample) in order of tile."""
+    def pairs(rows: list[tuple]) -> list[tuple[int, int]]:
+        _, at, names, parts, sizes, bands, sketches, samples = zip(*rows)
+        return open_pairs(at[0], names, parts, np.stack(bands), np.stack([np.frombuffer(s, np.uint8) for s in sketches]),
+                          np.array(sizes), [np.frombuffer(s, np.uint32) for s in samples])
+
+    rows: list[tuple] = []
     for batch in batches:
         found = []
-        for new_band, name, part, sketch in zip(*(c.to_pylist() for c in batch.columns)):
-            if new_band != band:
-                band, size = new_band, 0
-            if size == len(names):
-                names, parts, sketches = (np.concatenate((x, np.zeros_like(x))) for x in (names, parts, sketches))
-            own = np.frombuffer(sketch, np.uint8)
-            other = np.flatnonzero(parts[:size] != part)
-            if len(other):
-                share = (sketches[other] == own).mean(axis=1)
-                sure = np.flatnonzero(share >= PERCENT / 100 + LIKELY)
-                unsure = np.flatnonzero((share >= PERCENT / 100 - LIKELY) & (share < PERCENT / 100 + LIKELY))
-                one_each = sure[np.unique(parts[other[sure]], return_index=True)[1]]
-                found += [(int(names[i]), name) for i in other[np.concatenate((one_each, unsure))]]
-            names[size], parts[size], sketches[size] = name, part, own
-            size += 1
+        columns = [batch.column(n).to_pylist() for n in ("tile", "at", "class", "part", "n_shingles")]
+        bands = batch.column("bands").flatten().to_numpy().reshape(-1, BANDS)
+        for row in zip(*columns, bands, batch.column("sketch").to_pylist(), batch.column("sample").to_pylist()):
+            if rows and rows[0][0] != row[0]:
+                found += pairs(rows)
+                rows = []
+            rows.append(row)
         yield _links(found)
+    if rows:
+        yield _links(pairs(rows))
 
 
 def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -242,7 +284,8 @@ def _groups(docs: DataFrame, key: str, text: str) -> DataFrame:
     same = ["n_shingles", "sum", "mix"]
     firsts = known.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("id", "row_key")).alias("first"))
     classes = stored(firsts.select(*same, F.col("first.id").alias("smallest"), F.col("first.row_key").alias("class")), "shingle_classes")
-    bands = known.join(classes.select(F.col("class").alias("row_key")), "row_key", "left_semi").dropDuplicates(["row_key"])         .select(F.col("row_key").alias("class"), "n_shingles", F.explode("bands").alias("band"))
+    bands = known.join(classes.select(F.col("class").alias("row_key")), "row_key", "left_semi").dropDuplicates(["row_key"]) \
+        .select(F.col("row_key").alias("class"), F.posexplode("bands").alias("at", "band"))
     shared = stored(bands.groupBy("band").agg(F.min("class").alias("hub"), F.max("class").alias("other")).where("hub <> other")
                     .select("band", "hub"), "shared_bands")
     together = stored(bands.join(shared, "band"), "shared_members")
@@ -252,13 +295,22 @@ def _groups(docs: DataFrame, key: str, text: str) -> DataFrame:
     links = verified_links(best.select(F.col("best.hub").alias("a"), F.col("class").alias("b")), texts)
     labels = connected_components(links)
 
-    # Documents that meet in a band but still lie apart are compared by their sketches first.
+    # Documents that meet in a band but still lie apart are compared by samples of their shingles first.
     placed = together.join(labels, F.col("class") == F.col("id"), "left") \
-        .select("band", "class", F.coalesce("component", "class").alias("part"))
-    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("band")
-    apart = placed.join(mixed, "band").join(known.select(F.col("row_key").alias("class"), "sketch").dropDuplicates(["class"]), "class")
-    rest = (apart.select("band", "class", "part", "sketch").repartition("band").sortWithinPartitions("band", "class")
-            .mapInArrow(_likely_pairs, "a long, b long").distinct())
+        .select("band", "at", "class", F.coalesce("component", "class").alias("part"))
+    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")) \
+        .where("low <> high").select("band", F.ceil(F.col("n") / TILE).cast("int").alias("blocks"))
+    apart = stored(placed.join(mixed, "band"), "apart")
+    wanted = apart.select(F.col("class").alias("row_key")).distinct()
+    samples = checked_join(texts, wanted, "row_key", "left_semi").mapInArrow(_samples, "row_key long, sample binary")
+    facts = (checked_join(known, wanted, "row_key", "left_semi").join(samples, "row_key").dropDuplicates(["row_key"])
+             .select(F.col("row_key").alias("class"), "n_shingles", F.transform("bands", lambda b: b.bitwiseAND(2**31 - 1).cast("int")).alias("bands"), "sketch", "sample"))
+    # A band of many documents is cut into blocks, and each two blocks meet in a tile of their own.
+    block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
+    tiles = apart.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("at", "class", "part", F.xxhash64("band", F.least(block, "with"), F.greatest(block, "with")).alias("tile"))
+    rest = (tiles.join(facts, "class").select("tile", "at", "class", "part", "n_shingles", "bands", "sketch", "sample")
+            .repartition("tile").sortWithinPartitions("tile", "class").mapInArrow(_likely_pairs, "a long, b long").distinct())
     more = verified_links(rest, texts)
     if not more.isEmpty():
         labels = connected_components(links.union(more))

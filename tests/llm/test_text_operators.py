@@ -46,10 +46,10 @@ def found(df, *columns):
     return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
 
 
-def test_groups_equal_all_pairs(spark):
+def groups_by_all_pairs(rows: list[tuple]) -> list[tuple]:
     fold = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = []
-    for key, text, _ in corpus():
+    for key, text, _ in rows:
         w = WORD.findall((text or "").translate(fold))
         sets.append((key, {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()))
     group = list(range(len(sets)))
@@ -58,11 +58,30 @@ def test_groups_equal_all_pairs(spark):
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     least = {g: min((k for (k, _), h in zip(sets, group) if h == g and k is not None), default=None) for g in group}
-    expected = sorted(((k, len(s), least[g]) for (k, s), g in zip(sets, group)), key=repr)
-    assert found(jaccard_join.group_similar(frame(spark)), "doc_id", "n_shingles", "component_id") == expected
+    return sorted(((k, len(s), least[g]) for (k, s), g in zip(sets, group)), key=repr)
+
+
+def test_groups_equal_all_pairs(spark):
+    assert found(jaccard_join.group_similar(frame(spark)), "doc_id", "n_shingles", "component_id") == groups_by_all_pairs(corpus())
     assert jaccard_join.group_similar(frame(spark, [])).count() == 0
 
 
+def test_groups_of_many_loose_copies(spark, monkeypatch):
+    """Copies about as far apart as the limit, short and longer than a sample, in bands that are cut into blocks."""
+    monkeypatch.setattr(jaccard_join, "TILE", 16)
+    rng, rows = random.Random(3), []
+    for size in (60, 900):
+        base = [f"w{i}" for i in range(size)]
+        for _ in range(90):
+            text = list(base)
+            for i in rng.sample(range(size), rng.randint(size // 60, size // 22)):
+                text[i] = f"e{rng.random()}"
+            rows.append((len(rows), " ".join(text), "a"))
+    expected = groups_by_all_pairs(rows)
+    assert 2 < len({row[2] for row in expected}) < len(rows)
+    assert found(jaccard_join.group_similar(frame(spark, rows)), "doc_id", "n_shingles", "component_id") == expected
+
+
 def test_repeated_passages_equal_brute_force(spark):
     first, expected = {}, []
     for key, text, _ in corpus():
