@@ -55,7 +55,7 @@ def table_row_counts(tables: Tables) -> DataFrame:
 def validation_report(tables: Tables) -> DataFrame:
     """Row count per table, then self-transfers and negative balances, which should both be 0.
 
-    The rule counts share the scan of their table's row count: one aggregate per table.
+    Each table is scanned once: its counts come from one aggregate and are then dealt into rows.
     """
     parts = []
     for name, df in tables.items():
@@ -65,11 +65,10 @@ def validation_report(tables: Tables) -> DataFrame:
         if name == "Contas":
             aggs.append(F.count_if(F.col("Saldo") < F.lit(0.0)).alias("negative_balances"))
         counted = df.agg(*aggs)
-        for check in counted.columns:
-            passed = F.lit(None).cast("boolean") if check == "row_count" else F.col(check) == 0
-            parts.append(counted.select(
-                F.lit(name).alias("table_name"), F.lit(check).alias("check"),
-                F.col(check).cast("bigint").alias("value"), passed.alias("passed")))
+        checks = F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("value")) for c in counted.columns]))
+        parts.append(counted.select(checks.alias("c")).select(
+            F.lit(name).alias("table_name"), "c.check", "c.value",
+            F.when(F.col("c.check") != "row_count", F.col("c.value") == 0).alias("passed")))
     return _union(parts)
 
 
@@ -185,13 +184,17 @@ def check_declared_unique(tables: Tables) -> DataFrame:
 
 
 def duplicate_tax_ids_normalized(clientes: DataFrame) -> DataFrame:
-    """People registered under several customer IDs once punctuation is removed from the CPF."""
-    norm = clientes.select("Cliente_ID", normalize_tax_id(F.col("CPF")).alias("cpf_norm"))
-    grouped = norm.where(F.col("cpf_norm").isNotNull()).groupBy("cpf_norm").agg(
+    """People registered under several customer IDs once punctuation is removed from the CPF.
+
+    Numbers are counted first, so IDs are gathered only for those that repeat.
+    """
+    norm = clientes.select("Cliente_ID", normalize_tax_id(F.col("CPF")).alias("cpf_norm")).where(F.col("cpf_norm").isNotNull())
+    repeated = norm.groupBy("cpf_norm").agg(
         F.count(F.lit(1)).alias("occurrences"),
-        F.min("Cliente_ID").alias("first_cliente_id"),
+        F.min("Cliente_ID").alias("first_cliente_id")).where(F.col("occurrences") > 1).checkpoint()
+    ids = checked_join(norm, repeated.select("cpf_norm"), "cpf_norm", "left_semi").groupBy("cpf_norm").agg(
         F.sort_array(F.collect_set("Cliente_ID")).alias("cliente_ids"))
-    return grouped.where(F.col("occurrences") > 1)
+    return repeated.join(ids, "cpf_norm")
 
 
 # ---------------------------------------------------------------- widths and card numbers

@@ -201,26 +201,31 @@ def amount_quantiles_by_type(transfers: DataFrame, tipos: DataFrame, accuracy: i
         *[F.col("q")[i].cast("decimal(15,2)").alias(name) for i, name in enumerate(["p50", "p95", "p99"])])
 
 
+def cut_in_ranges(df: DataFrame, column: str, ranges: int) -> DataFrame:
+    """df with column b: the number of its range in ascending order of column.
+
+    Ranges hold about equally many rows, however unevenly the values are spread.  The result is
+    checkpointed, so a row keeps its range if a task runs again.
+    """
+    return df.repartitionByRange(ranges, column).withColumn("b", F.spark_partition_id()).checkpoint()
+
+
 def late_arrival_profile(transacoes: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Distribution of lag_days: how far a record's date trails the latest date at or below its ID.
 
-    The running maximum over ID order is computed without a global sort: IDs are cut
-    into contiguous buckets, each bucket computes its own running maximum in a
+    The running maximum over ID order is computed without a global window: IDs are cut
+    into contiguous buckets of about equally many rows, each bucket computes its own running maximum in a
     partitioned window, and a small table of bucket maxima supplies the prefix from
     earlier buckets.
     """
     counted = (transacoes.dropDuplicates()
                .select("Transacao_ID", F.to_date(parse_event_time(F.col("Data_Hora"))).alias("d"))
                .where(F.col("d").isNotNull()))
-    bounds = counted.agg(F.min("Transacao_ID").alias("lo"), F.max("Transacao_ID").alias("hi"),
-                         _count().alias("n")).first()
-    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
+    n = counted.count()
     if not n:
         return counted.sparkSession.createDataFrame([], "lag_days int, rows bigint, share double")
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    per_id = (counted.groupBy("Transacao_ID").agg(F.max("d").alias("dmax"))
-              .withColumn("b", F.floor((F.col("Transacao_ID") - F.lit(lo)) / F.lit(width))))
+    per_id = cut_in_ranges(counted.groupBy("Transacao_ID").agg(F.max("d").alias("dmax")), "Transacao_ID",
+                           math.ceil(n / rows_per_bucket))
     bucket_max = per_id.groupBy("b").agg(F.max("dmax").alias("bmax"))
     prefix = bucket_max.select(
         "b", F.max("bmax").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)).alias("prev"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import temporal, text
+from ledgerlake.operators.integrity import duplicate_tax_ids_normalized
 from ledgerlake.operators.merge import merge_by_key, merge_judged
+from ledgerlake.operators.summaries import cut_in_ranges, late_arrival_profile
 from ledgerlake.session import run_folder
 from ledgerlake.sources.tables import DELIVERY, with_delivery_order
 
@@ -47,3 +49,22 @@ def test_each_key_range_is_one_file(spark):
     path = run_folder(spark, "merge_by_key")
     merge_by_key(spark, path, _delivered(spark, [(k, 1.0, k) for k in range(400)]), "k", width=100)
     assert len(spark.read.parquet(path).inputFiles()) == 4
+
+
+def test_one_far_id_leaves_the_others_spread(spark):
+    ids = spark.range(1000).union(spark.createDataFrame([(10**15,)], "id long"))
+    sizes = {r["b"]: (r["n"], r["low"]) for r in cut_in_ranges(ids, "id", 4).groupBy("b").agg(F.count("*").alias("n"), F.min("id").alias("low")).collect()}
+    assert len(sizes) == 4 and max(n for n, _ in sizes.values()) < 500
+    assert [low for _, (_, low) in sorted(sizes.items())] == sorted(low for _, low in sizes.values())
+
+
+def test_lateness_across_buckets(spark):
+    rows = [(1, "2025-01-05T00:00:00"), (2, "2025-01-03T00:00:00"), (3, "2025-01-04T00:00:00"), (10**12, "2025-01-01T00:00:00"), (4, "no time")]
+    profile = late_arrival_profile(spark.createDataFrame(rows, "Transacao_ID long, Data_Hora string"), rows_per_bucket=1)
+    assert sorted(tuple(r) for r in profile.collect()) == [(0, 1, 0.25), (1, 1, 0.25), (2, 1, 0.25), (4, 1, 0.25)]
+
+
+def test_ids_of_repeated_tax_numbers(spark):
+    """The tax numbers are made up."""
+    people = spark.createDataFrame([(3, "111.222"), (1, "111222"), (3, "111222"), (2, "999"), (4, None)], "Cliente_ID long, CPF string")
+    assert [tuple(r) for r in duplicate_tax_ids_normalized(people).collect()] == [("111222", 3, 1, [1, 3])]
