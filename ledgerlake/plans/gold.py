@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import silver, summaries
+from ledgerlake.operators import money_trails, silver, summaries
 from ledgerlake.plans.checks import EVENT_TIME_SQL, ISO_DATE_SQL, MONEY_SQL
 from ledgerlake.sources.tables import read_bank, read_delivered, read_table
 
@@ -119,6 +119,21 @@ def balance_history_by_day(spark: SparkSession, root: str) -> DataFrame:
     return summaries.balance_history_by_day(accepted_contas(spark, root), accepted_transacoes(spark, root))
 
 
+def circular_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Money that returns to its sender through two other accounts within three days."""
+    return money_trails.circular_transfers(accepted_transacoes(spark, root))
+
+
+def trace_funds(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that money of the first sender may have reached, with the transfer that first brought it."""
+    return money_trails.trace_funds(accepted_transacoes(spark, root))
+
+
+def transfer_risk_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each transfer described by what its sender had done up to that moment."""
+    return money_trails.transfer_risk_features(accepted_transacoes(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 # Accepted Silver rows as CTEs, then one statement per summary; tests compare each with its job.
 
@@ -271,6 +286,30 @@ FROM (SELECT DISTINCT Agencia_ID FROM agencias WHERE Agencia_ID IS NOT NULL) b
 LEFT JOIN per_branch p ON p.Agencia_ID = b.Agencia_ID
 """
 
+MONEY_CIRCLES_SQL = _ACCEPTED + """
+, m AS (SELECT Transacao_ID AS id, Conta_Origem_ID AS s, Conta_Destino_ID AS r, Data_Hora AS at, Valor AS v
+        FROM t WHERE Valor > 0 AND Data_Hora IS NOT NULL AND Conta_Origem_ID <> Conta_Destino_ID)
+SELECT x.id AS first_id, y.id AS second_id, z.id AS third_id, x.s AS account_a, y.s AS account_b, z.s AS account_c,
+       x.at AS started, z.at AS returned, x.v AS amount_sent, z.v AS amount_returned
+FROM m x JOIN m y ON y.s = x.r AND y.at > x.at AND y.r <> x.s
+         JOIN m z ON z.s = y.r AND z.r = x.s AND z.at > y.at AND z.at <= x.at + INTERVAL 72 HOUR
+"""
+
+SENDER_HABITS_SQL = _ACCEPTED + """
+, sent AS (SELECT *, epoch_us(Data_Hora) AS us FROM t WHERE Conta_Origem_ID IS NOT NULL AND Data_Hora IS NOT NULL)
+SELECT Transacao_ID, count(*) OVER earlier AS earlier_transfers, count(*) OVER last_24h AS transfers_24h,
+       CAST(coalesce(sum(Valor) OVER last_24h, 0) AS DECIMAL(25,2)) AS amount_24h,
+       (us - max(us) OVER earlier) / 1000000 AS seconds_since_last,
+       CASE WHEN sum(Valor) OVER earlier > 0
+            THEN CAST(Valor AS DOUBLE) / (CAST(sum(Valor) OVER earlier AS DOUBLE) / count(Valor) OVER earlier) END AS amount_ratio,
+       CASE WHEN Conta_Destino_ID IS NOT NULL THEN NOT EXISTS (
+         SELECT 1 FROM sent e WHERE e.Conta_Origem_ID = sent.Conta_Origem_ID AND e.Conta_Destino_ID = sent.Conta_Destino_ID
+                                AND e.us < sent.us) END AS new_receiver
+FROM sent
+WINDOW earlier AS (PARTITION BY Conta_Origem_ID ORDER BY us RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       last_24h AS (PARTITION BY Conta_Origem_ID ORDER BY us RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING)
+"""
+
 BALANCE_HISTORY_PER_DAY_SQL = _ACCEPTED + """
 , legs AS (
   SELECT Conta_Destino_ID AS Conta_ID, CAST(Data_Hora AS DATE) AS day, Valor AS v_in, NULL AS v_out

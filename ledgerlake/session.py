@@ -49,6 +49,11 @@ def checked_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on, how)
 
 
+def stored_table(df: DataFrame, job: str) -> DataFrame:
+    """df as written to a fresh folder of the shared root: worked out once, and kept if executors are lost."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
