@@ -13,6 +13,8 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -28,13 +30,16 @@ KEYS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 FRAME = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 CACHED_WORDS = 1_000_000
 BATCH_CHARS = 1 << 21
+# Byte-level models write each byte as one visible sign: itself if it is visible, else the next from 256 on.
+HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(HIDDEN_BYTES)}
 
 
 class WordEncoder:
     """Encodes texts as the tokenizer does, but each distinct word only once for each worker process.
 
     It holds for tokenizers that ignore case, split texts into runs of letters, digits and other signs,
-    and encode each run on its own.
+    and encode each run on its own by a model of byte signs.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -43,11 +48,12 @@ class WordEncoder:
 
     @staticmethod
     def _plain(word: str) -> tuple[str, ...]:
-        """Parts that encode to the same ids: letters in lower case, and a full stop or comma behind them."""
-        core, end = (word[:-1], (word[-1],)) if word[-1] in ".," else (word, ())
+        """Parts that encode to the same ids: letters in lower case, and the ASCII punctuation behind them."""
+        core = word.rstrip(punctuation)
         if not core.isalpha():
             return (word,)
-        return (core if "Σ" in core or "İ" in core else core.lower(), *end)
+        plain = core if "Σ" in core or "İ" in core else core.lower()
+        return (plain, word[len(core):]) if len(core) < len(word) else (plain,)
 
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
         if self.tokenizer is None:
@@ -57,20 +63,26 @@ class WordEncoder:
             self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         full = len(self.known) > CACHED_WORDS  # frequent words are met early, so later ones aren't kept
-        coded = [list(map(self.known.get, s)) for s in split]
-        new = {w for s, found in zip(split, coded) if None in found for w, ids in zip(s, found) if ids is None}
+        new = set().union(*split).difference(self.known)
         plain = {word: self._plain(word) for word in new}
         missing = list({part for parts in plain.values() for part in parts}.difference(self.known))
         self._encode(missing)
         for word, parts in plain.items():
             self.known[word] = b"".join([self.known[part] for part in parts])
-        encoded = [b"".join(map(self.known.__getitem__, s) if None in found else found) + self.end for s, found in zip(split, coded)]
+        encoded = [b"".join(map(self.known.__getitem__, s)) + self.end for s in split]
         for word in new.union(missing) if full else ():
             del self.known[word]
         return encoded
 
     def _encode(self, parts: list[str]) -> None:
-        for part, coded in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+        model, others = self.tokenizer.model, []
+        for part in parts:
+            if part.isalpha() and part.islower() and is_normalized("NFC", part):  # nothing to normalise or split
+                ids = [token.id for token in model.tokenize(part.encode().decode("latin-1").translate(BYTE_SIGNS))]
+                self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(part)
+        for part, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[part] = struct.pack(f"<{len(coded.ids)}I", *coded.ids)
 
 
