@@ -18,7 +18,7 @@ from ledgerlake.operators.audit import AUDIT_COLUMNS, DEFAULT_SOURCE, Batch
 from ledgerlake.operators.audit import stamp_audit_columns as stamp
 from ledgerlake.operators.audit import with_batch_id, with_lineage, with_load_time
 from ledgerlake.operators.merge import DEFAULT_RANGE_WIDTH, merge_by_key, read_keyed
-from ledgerlake.session import checked_join, path_exists, run_folder
+from ledgerlake.session import checked_join, path_exists, run_folder, stored_table
 from ledgerlake.sources.sinks import raw_paths, read_csv, write_csv, write_dual_format, write_parquet
 from ledgerlake.sources.tables import DELIVERY, in_delivery_order, read_bank, read_delivered, read_table
 from ledgerlake.specs import BANK_TABLES, CONTAS, TRANSACOES
@@ -241,6 +241,22 @@ def incremental_load_by_time(spark: SparkSession, root: str, out: str | None = N
     return rows
 
 
+def append_missing_transfers(spark: SparkSession, transacoes: DataFrame, out: str, batch: Batch) -> DataFrame:
+    """Append the source transfers that loads by time left out; each distinct row with its missing copies.
+
+    Source and Bronze rows are counted together, one up and one down, on the six source columns, so
+    late, undated and repeated rows are all found in one grouping.  A second repair finds nothing.
+    """
+    table_path = f"{out}/transacoes_bronze_by_time"
+    columns = TRANSACOES.columns
+    held = spark.read.schema(stamp(transacoes, batch, "Transacoes").schema).parquet(table_path)
+    copies = transacoes.select(*columns, F.lit(1).alias("n")).union(held.select(*columns, F.lit(-1).alias("n")))
+    missing = stored_table(copies.groupBy(*columns).agg(F.sum("n").alias("missing")).where("missing > 0"), "missing_transfers")
+    rows = missing.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("missing")))).select(*columns)
+    append_batch(stamp(rows, batch, "Transacoes"), table_path)
+    return missing
+
+
 # ---------------------------------------------------------------- appends and layouts
 
 def _table_name(prefix: str) -> str:
