@@ -46,15 +46,6 @@ class WordEncoder:
         self.tokenizer_json, self.end = tokenizer_json, struct.pack("<I", end_id)
         self.tokenizer, self.known = None, {"": b""}
 
-    @staticmethod
-    def _plain(word: str) -> tuple[str, ...]:
-        """Parts that encode to the same ids: letters in lower case, and the ASCII punctuation behind them."""
-        core = word.rstrip(punctuation)
-        if not core.isalpha():
-            return (word,)
-        plain = core if "Σ" in core or "İ" in core else core.lower()
-        return (plain, word[len(core):]) if len(core) < len(word) else (plain,)
-
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
         if self.tokenizer is None:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -64,26 +55,42 @@ class WordEncoder:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         full = len(self.known) > CACHED_WORDS  # frequent words are met early, so later ones aren't kept
         new = set().union(*split).difference(self.known)
-        plain = {word: self._plain(word) for word in new}
-        missing = list({part for parts in plain.values() for part in parts}.difference(self.known))
-        self._encode(missing)
-        for word, parts in plain.items():
-            self.known[word] = b"".join([self.known[part] for part in parts])
+        parts = self._learn(new)
         encoded = [b"".join(map(self.known.__getitem__, s)) + self.end for s in split]
-        for word in new.union(missing) if full else ():
+        for word in new.union(parts) if full else ():
             del self.known[word]
         return encoded
 
-    def _encode(self, parts: list[str]) -> None:
-        model, others = self.tokenizer.model, []
-        for part in parts:
-            if part.isalpha() and part.islower() and is_normalized("NFC", part):  # nothing to normalise or split
-                ids = [token.id for token in model.tokenize(part.encode().decode("latin-1").translate(BYTE_SIGNS))]
-                self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
-            else:
-                others.append(part)
-        for part, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[part] = struct.pack(f"<{len(coded.ids)}I", *coded.ids)
+    def _learn(self, new: set[str]) -> list[str]:
+        """Encode new words, and return the parts of them that are known from now on too.
+
+        Letters are encoded in lower case, apart from the ASCII punctuation behind them.
+        """
+        known, model, parts, others = self.known, self.tokenizer.model, [], []
+        for word in new:
+            core = word.rstrip(punctuation)
+            lower = core.lower()
+            if not (core.isalpha() and lower.isalpha() and lower.islower() and is_normalized("NFC", core)) or "Σ" in core:
+                others.append(word)
+                continue
+            ids = known.get(lower)
+            if ids is None:
+                coded = [token.id for token in model.tokenize(lower.encode().decode("latin-1").translate(BYTE_SIGNS))]
+                ids = known[lower] = struct.pack(f"<{len(coded)}I", *coded)
+                parts.append(lower)
+            if len(core) < len(word):
+                end = word[len(core):]
+                if end not in known:
+                    self._encode([end])
+                    parts.append(end)
+                ids += known[end]
+            known[word] = ids
+        self._encode(others)
+        return parts
+
+    def _encode(self, words: list[str]) -> None:
+        for word, coded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = struct.pack(f"<{len(coded.ids)}I", *coded.ids)
 
 
 def write_shard(path: str, documents: Iterator[tuple[object, bytes]]) -> tuple[int, int]:
