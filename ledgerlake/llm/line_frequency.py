@@ -1,7 +1,7 @@
 """Quality rules for texts: word counts and repeats, and lines that many documents of a host share.
 
-A line is boilerplate if it stands in more than a set share of its host's documents.  Such lines
-are removed.  A document that loses too much of its text that way is depleted and is rejected.
+A line is boilerplate if it stands in more than a set number of its host's documents, however many
+the host has.  Such lines are removed.  A document that loses too much of its text that way is depleted and is rejected.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 BLANKS = "\x20\x09\x0a\x0b\x0c\x0d"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 50
-LINE_SHARE = 0.1
 LINE_DOCUMENTS = 20
+LISTED_LINES = 20_000
 MIN_SHARE_LEFT = 0.5
 
 
@@ -66,23 +66,33 @@ def line_hash(line: Column) -> Column:
     return F.when(normal != "", F.xxhash64(normal))
 
 
-def boilerplate_lines(docs: DataFrame, host: str, text: str = "text", share: float = LINE_SHARE,
-                      documents: int = LINE_DOCUMENTS) -> DataFrame:
-    """q_host and q_boilerplate: hashes of the lines that over share of a host's documents hold.
+def line_hashes(text: str) -> Column:
+    """Hashes of the distinct lines of a text that have a word."""
+    return F.array_compact(F.array_distinct(F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), line_hash)))
 
-    A line must also stand in more than the given number of documents.  As each line takes up a
-    share of the host's documents, a host has few of them, however large it is.
+
+def with_host_lines(docs: DataFrame, lines: DataFrame, host: str, text: str) -> DataFrame:
+    """docs with q_boilerplate: hashes of lines(q_host, q_line), among them all that stand in the text; null if there are none.
+
+    Short lists go to every task, whole for each host.  Long ones are joined to the lines of the texts by host and
+    hash, and each text gets its own.
     """
-    held = docs.select(F.col(host).alias("q_host"), F.array_compact(F.array_distinct(
-        F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), line_hash))).alias("q_hashes"))
-    # The null line stands for the document itself, so one grouping counts lines and documents.
-    counts = stored(held.select("q_host", F.explode(F.concat("q_hashes", F.array(F.lit(None).cast("long")))).alias("q_line"))
-                    .groupBy("q_host", "q_line").agg(F.count("*").alias("n")).where(F.col("q_line").isNull() | (F.col("n") > documents)),
-                    "line_counts")
-    hosts = counts.where("q_line is null").select(F.col("q_host").alias("q_of"), F.col("n").alias("n_host"))
-    return (counts.where("q_line is not null").join(hosts, F.col("q_host").eqNullSafe(F.col("q_of")))
-            .where(F.col("n") > share * F.col("n_host"))
-            .groupBy("q_host").agg(F.collect_list("q_line").alias("q_boilerplate")))
+    if fits_broadcast(lines, LISTED_LINES):
+        listed = lines.groupBy("q_host").agg(F.collect_list("q_line").alias("q_boilerplate"))
+        return docs.join(F.broadcast(listed), F.col(host).eqNullSafe(F.col("q_host")), "left").drop("q_host")
+    # A hash of host and text names a document, as its rows need not have a key.
+    keyed = docs.withColumn("q_text", F.xxhash64(F.col(host), F.col(text)))
+    held = keyed.select("q_text", F.col(host).alias("q_of"), F.explode(line_hashes(text)).alias("q_held"))
+    own = (held.join(lines, (F.col("q_held") == F.col("q_line")) & F.col("q_of").eqNullSafe(F.col("q_host")))
+           .groupBy(F.col("q_text").alias("q_own")).agg(F.collect_set("q_line").alias("q_boilerplate")))
+    return keyed.join(own, F.col("q_text") == F.col("q_own"), "left").drop("q_text", "q_own")
+
+
+def boilerplate_lines(docs: DataFrame, host: str, text: str = "text", documents: int = LINE_DOCUMENTS) -> DataFrame:
+    """q_host and q_line: hashes of the lines that more than the given number of a host's documents hold."""
+    return stored(docs.select(F.col(host).alias("q_host"), F.explode(line_hashes(text)).alias("q_line"))
+                  .groupBy("q_host", "q_line").agg(F.count("*").alias("n")).where(F.col("n") > documents).select("q_host", "q_line"),
+                  "shared_lines")
 
 
 def judge_quality(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
@@ -93,11 +103,7 @@ def judge_quality(docs: DataFrame, host: str = "source", text: str = "text") ->
     depleted: fewer than 50 words, or less than half of its words, are left.  Null hosts are one
     host.  A null text has no words and fails.  Columns named like the new ones are replaced.
     """
-    frequent = stored(boilerplate_lines(docs, host, text), "boilerplate_lines")
-    if fits_broadcast(frequent, 20_000):
-        frequent = F.broadcast(frequent)
-    joined = docs.join(frequent, F.col(host).eqNullSafe(F.col("q_host")), "left").drop("q_host")
-    counted = text_counts(joined, text)
+    counted = text_counts(with_host_lines(docs, boilerplate_lines(docs, host, text), host, text), text)
     stays = F.filter(F.split(F.col(text), "\n"), lambda line: ~F.coalesce(F.array_contains("q_boilerplate", line_hash(line)), F.lit(False)))
     clean = F.when(F.col("q_boilerplate").isNull(), F.col(text)).otherwise(F.array_join(stays, "\n"))
     left = F.when(F.col("clean_text").eqNullSafe(F.col(text)), F.col("n_words")) \

@@ -115,6 +115,18 @@ def test_text_counts_and_boilerplate(spark):
     assert rows[3]["kept"] and "rights" not in rows[3]["clean_text"] and rows[91]["n_words"] == 0 and not rows[91]["kept"]
 
 
+def test_shared_lines_of_a_large_host(spark, monkeypatch):
+    """A line in 30 of 400 documents is boilerplate, whether the list of lines goes to all tasks or is joined."""
+    docs = frame(spark, [(i, " ".join(f"w{i}x{j}" for j in range(60)) + ("\nRead more" if i < 30 else "\nRare" if i < 50 else ""), None)
+                         for i in range(400)] + [(900, None, None)])
+    for listed in (100, 0):
+        monkeypatch.setattr(line_frequency, "LISTED_LINES", listed)
+        rows = line_frequency.judge_quality(docs).collect()
+        assert len(rows) == 401 and all(r["kept"] == (r["doc_id"] < 900) for r in rows)
+        assert not any("Read more" in (r["clean_text"] or "") for r in rows)
+        assert sum("Rare" in (r["clean_text"] or "") for r in rows) == 20
+
+
 def test_token_files_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [*corpus(), (300, "Don't STOP... it's <|endoftext|> 3.14, ΣΑΣ　x", "a")]
