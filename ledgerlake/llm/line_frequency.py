@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
-from ledgerlake.session import fits_broadcast
+from ledgerlake.session import checked_join, fits_broadcast
 
 SPACE = r"[\x20\x09-\x0D]+"
 BLANKS = "\x20\x09\x0a\x0b\x0c\x0d"
@@ -18,6 +18,9 @@ MIN_WORDS = 50
 MAX_REPEATED_SHARE = 50
 LINE_DOCUMENTS = 20
 LISTED_LINES = 20_000
+LISTED_PASSAGES = 200_000
+SAMPLE = 16
+ONE_DOCUMENT = 1 << 32
 MIN_SHARE_LEFT = 0.5
 
 
@@ -88,11 +91,42 @@ def with_host_lines(docs: DataFrame, lines: DataFrame, host: str, text: str) ->
     return keyed.join(own, F.col("q_text") == F.col("q_own"), "left").drop("q_text", "q_own")
 
 
+def with_passage_sample(docs: DataFrame, host: str, text: str) -> DataFrame:
+    """docs with q_sample: the smallest hashes among a text's 3-word windows; similar texts of a host share most of them."""
+    windows = F.when(F.size("q_words") >= 3, F.transform(
+        F.sequence(F.lit(0), F.size("q_words") - 3),
+        lambda i: F.xxhash64(F.get("q_words", i), F.get("q_words", i + 1), F.get("q_words", i + 2)))).otherwise(F.array(F.xxhash64("q_words")))
+    smallest = F.slice(F.sort_array(F.array_distinct(windows)), 1, SAMPLE)
+    return (docs.withColumn("q_words", settled(words(F.lower(F.col(text))))).withColumn("q_smallest", settled(smallest))
+            .withColumn("q_sample", F.transform("q_smallest", lambda h: F.xxhash64(F.col(host), h))).drop("q_words", "q_smallest"))
+
+
 def boilerplate_lines(docs: DataFrame, host: str, text: str = "text", documents: int = LINE_DOCUMENTS) -> DataFrame:
-    """q_host and q_line: hashes of the lines that more than the given number of a host's documents hold."""
-    return stored(docs.select(F.col(host).alias("q_host"), F.explode(line_hashes(text)).alias("q_line"))
-                  .groupBy("q_host", "q_line").agg(F.count("*").alias("n")).where(F.col("n") > documents).select("q_host", "q_line"),
-                  "shared_lines")
+    """q_host and q_line: hashes of the lines that more than the given number of a host's documents hold.
+
+    Copies count as one document, so that a text doesn't become boilerplate by being repeated.  Texts are
+    copies if they share at least half of their passages, judged by samples.  Each of n copies counts 1/n.
+    """
+    frequent = stored(docs.select(F.col(host).alias("q_host"), F.explode(line_hashes(text)).alias("q_line"))
+                      .groupBy("q_host", "q_line").agg(F.count("*").alias("n")).where(F.col("n") > documents).select("q_host", "q_line"),
+                      "frequent_lines")
+    holders = with_host_lines(docs.select(F.col(host).alias("q_in"), F.col(text).alias("q_body")), frequent, "q_in", "q_body") \
+        .withColumn("q_lines", settled(F.array_intersect(line_hashes("q_body"), F.col("q_boilerplate")))).where(F.size("q_lines") > 0)
+    sampled = stored(with_passage_sample(holders, "q_in", "q_body")
+                     .select(F.monotonically_increasing_id().alias("q_doc"), "q_in", "q_lines", "q_sample"), "line_holders")
+
+    passages = sampled.select("q_doc", F.size("q_sample").alias("q_size"), F.explode("q_sample").alias("q_passage"))
+    repeated = stored(passages.groupBy(F.col("q_passage").alias("q_again")).agg(F.count("*").alias("n")).where("n > 1"), "repeated_passages")
+    half = F.ceil(F.col("q_size") / 2).cast("int")
+    copies = (checked_join(passages, repeated, F.col("q_passage") == F.col("q_again"), max_rows=LISTED_PASSAGES)
+              .groupBy(F.col("q_doc").alias("q_copy"), "q_size").agg(F.sort_array(F.collect_list("n"), asc=False).alias("q_counts"))
+              .select("q_copy", F.get("q_counts", half - 1).alias("q_copies")).where("q_copies > 1"))
+    # Whole numbers, rounded down, keep a sum of shares from passing the limit by rounding.
+    share = F.floor(F.lit(ONE_DOCUMENT) / F.coalesce("q_copies", F.lit(1)))
+    return stored(sampled.join(copies, F.col("q_doc") == F.col("q_copy"), "left")
+                  .select(F.col("q_in").alias("q_host"), F.explode("q_lines").alias("q_line"), share.alias("q_share"))
+                  .groupBy("q_host", "q_line").agg(F.sum("q_share").alias("n")).where(F.col("n") > documents * ONE_DOCUMENT)
+                  .select("q_host", "q_line"), "boilerplate_lines")
 
 
 def judge_quality(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:

@@ -127,6 +127,24 @@ def test_shared_lines_of_a_large_host(spark, monkeypatch):
         assert sum("Rare" in (r["clean_text"] or "") for r in rows) == 20
 
 
+def test_copies_do_not_make_their_lines_boilerplate(spark):
+    """A third of the rows are copies of two texts, exact or with a word changed; a line that many other texts share still goes."""
+    rng = random.Random(8)
+
+    def lines(name: str) -> list[str]:
+        return [" ".join(f"{name}{line}x{i}" for i in range(25)) for line in range(4)]
+
+    rows = [(i, "\n".join([*lines(f"own{i}w"), "Share this page"]), "h") for i in range(200)]
+    for i in range(200, 300):
+        text = lines("exact" if i % 2 else "near")
+        if i % 2 == 0:
+            at = rng.randrange(4)
+            text[at] = text[at].replace(f"x{rng.randrange(25)} ", f"edit{i} ", 1)
+        rows.append((i, "\n".join([*text, "Share this page"]), "h"))
+    judged = line_frequency.judge_quality(frame(spark, rows)).collect()
+    assert all(r["kept"] and r["words_left"] == 100 and "Share" not in r["clean_text"] for r in judged) and len(judged) == 300
+
+
 def test_token_files_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [*corpus(), (300, "Don't STOP... it's <|endoftext|> 3.14, ΣΑΣ　x", "a")]
