@@ -1,9 +1,10 @@
 """Find secrets in texts: known forms, and other strings that a battery of tests calls random.
 
-A string that no known form covers is read in the narrowest encoding that fits it (hex, base32 or
-base64).  Three tests ask whether its symbols could be drawn evenly and independently: chi-squared
-over the alphabet, runs above and below its middle, and correlation of neighbours.  Their combined
-p-value is small for ordinary text.  The strings of one text are tested together: a weighted
+A string that no known form covers is read in the narrowest encoding that fits it (hex, base32,
+digits and letters of one case, letters, or base64).  Four tests ask whether its symbols could be drawn evenly
+and independently: chi-squared over the alphabet, runs above and below its middle, correlation of
+neighbours, and the number of letters that are common in words.  Their combined p-value is small for
+ordinary text.  The strings of one text are tested together: a weighted
 Benjamini-Hochberg step, where longer strings weigh more, rejects randomness so that at most
 MISSED_SHARE of the rejected strings are expected to be random after all.  The others are reported.
 """
@@ -23,10 +24,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,80}[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 HEX_SYMBOLS = "0123456789abcdef"
 BASE32_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+LOWER_SYMBOLS = "0123456789abcdefghijklmnopqrstuvwxyz"
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 BASE64_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+COMMON_LETTERS = frozenset("etaoinsrETAOINSR")
 MISSED_SHARE = 0.05
 SPANS = "array<struct<first:int,kind:int,last:int>>"
 
@@ -43,16 +47,9 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def symbols_of(string: str) -> tuple[list[int], int] | None:
-    """Symbol numbers and alphabet size in the narrowest encoding; None if it looks like plain words."""
-    string = string.rstrip("=").replace("-", "+").replace("_", "/")
-    if set(string.lower()) <= set(HEX_SYMBOLS):
-        return [HEX_SYMBOLS.index(c) for c in string.lower()], 16
-    if set(string) <= set(BASE32_SYMBOLS):
-        return [BASE32_SYMBOLS.index(c) for c in string], 32
-    if string == string.lower() or string == string.upper():
-        return None
-    return [BASE64_SYMBOLS.index(c) for c in string], 64
+def alphabet_of(string: str) -> str:
+    """Symbols of the narrowest encoding that fits a string of base64 symbols."""
+    return next(a for a in (HEX_SYMBOLS, BASE32_SYMBOLS, LOWER_SYMBOLS, LOWER_SYMBOLS.upper(), LETTERS, BASE64_SYMBOLS) if set(string) <= set(a))
 
 
 def _two_sided(z: float) -> float:
@@ -65,9 +62,24 @@ def _chi_squared_tail(x: float, df: int) -> float:
     return 0.5 * math.erfc(((x / df) ** (1 / 3) - 1 + spread) / math.sqrt(2 * spread))
 
 
-def randomness(symbols: list[int], size: int) -> float:
-    """Combined p-value of the three tests for even, independent symbols."""
-    n = len(symbols)
+def _binomial_tail(k: int, n: int, chance: float) -> float:
+    """Chance of k or more hits in n draws."""
+    if k <= n * chance:
+        return 1.0
+    term = total = math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(chance) + (n - k) * math.log1p(-chance))
+    for i in range(k, n):
+        term *= (n - i) / (i + 1) * chance / (1 - chance)
+        total += term
+    return min(total, 1.0)
+
+
+def randomness(string: str) -> float:
+    """Combined p-value of the four tests for even, independent symbols."""
+    string = string.rstrip("=").replace("-", "+").replace("_", "/")
+    if set(string.lower()) <= set(HEX_SYMBOLS):
+        string = string.lower()
+    alphabet = alphabet_of(string)
+    symbols, size, n = [alphabet.index(c) for c in string], len(alphabet), len(string)
     bins = max(4, min(size, n // 5))
     counts = [0] * bins
     for s in symbols:
@@ -90,16 +102,18 @@ def randomness(symbols: list[int], size: int) -> float:
     spread = (size * size - 1) / 12
     serial = _two_sided(sum((a - centre) * (b - centre) for a, b in zip(symbols, symbols[1:])) / (spread * math.sqrt(n - 1)))
 
-    fisher = -2 * sum(math.log(max(p, 1e-300)) for p in (uniform, even_runs, serial)) / 2
-    return math.exp(-fisher) * (1 + fisher + fisher * fisher / 2)
+    wordlike = _binomial_tail(sum(c in COMMON_LETTERS for c in string), n, sum(c in COMMON_LETTERS for c in alphabet) / size)
+
+    fisher = -sum(math.log(max(p, 1e-300)) for p in (uniform, even_runs, serial, wordlike))
+    return math.exp(-fisher) * (1 + fisher + fisher ** 2 / 2 + fisher ** 3 / 6)
 
 
 def random_strings(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """(start, kind, end) of strings outside the known spans for which randomness isn't rejected."""
     tested = []
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in known) and (coded := symbols_of(m[0])):
-            tested.append((randomness(*coded), len(coded[0]), m.start(), m.end()))
+        if not any(a < m.end() and m.start() < b for a, _, b in known):
+            tested.append((randomness(m[0]), len(m[0].rstrip("=")), m.start(), m.end()))
     if not tested:
         return []
     mean_length = sum(t[1] for t in tested) / len(tested)

@@ -191,6 +191,18 @@ def test_secrets():
     assert secret_scan.find_secrets(None) == [] == secret_scan.find_secrets("an-ordinary-sentence-with-2-numbers-and-1-dash")
 
 
+def test_random_keys_of_every_alphabet():
+    """The keys are made up: drawn evenly from each alphabet, some without a digit."""
+    rng, letters, digits = random.Random(4), "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    for alphabet in (digits + letters, digits + letters.upper(), letters.upper() + "234567", letters + letters.upper(),
+                     letters + letters.upper() + digits + "+/", digits + "abcdef", digits + "ABCDEF"):
+        keys = ["".join(rng.choices(alphabet, k=32)) for _ in range(300)]
+        assert sum(secret_scan.find_secrets(f"it is {key} here") != [] for key in keys) > 270
+    for words in ("internationalization", "INTERNATIONALIZATION", "getElementsByClassNameAndValue", "src/main/java/org/apache/spark/sql",
+                  "Donaudampfschifffahrtsgesellschaft", "--------------------"):
+        assert secret_scan.find_secrets(words) == []
+
+
 def test_block_labels_on_held_out_pages():
     labeller = block_labeller.train_labeller()
     pages, labels = block_labeller.labelled_pages(99, 200)
