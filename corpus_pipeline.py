@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import decontamination, jaccard_join, line_frequency, mixing, token_files
 from ledgerlake.llm.queries import MIX_EXPONENT
 from ledgerlake.session import run_folder
 
+ORDER_SEED = 1
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the rules, and take boilerplate lines out of the others."""
@@ -39,9 +41,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files and return each document's place, length and checksum, as read back."""
+    """Write token files in random order and return each document's place, length and checksum, as read back.
+
+    The place comes from a hash of the document's key and the number of the copy, so copies lie apart and a rerun
+    gives the same order.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    shards = token_files.write_token_files(docs, tokenizer, run_folder(spark, "token_files"))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    shards = token_files.write_token_files(docs.withColumn("copy", copy), tokenizer, run_folder(spark, "token_files"),
+                                           order=F.xxhash64(F.lit(ORDER_SEED), "doc_id", "copy"))
     return token_files.read_token_facts(spark, shards).withColumnRenamed("key", "doc_id")
 
 

@@ -21,7 +21,7 @@ import pandas as pd
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import file_system
@@ -138,12 +138,13 @@ class TokenShard:
         return np.frombuffer(raw, dtype="<u4")
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, out: str, end_id: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode docs(key, text) into token files below folder out, in ascending order of the key.
+def write_token_files(docs: DataFrame, tokenizer: str, out: str, end_id: int = 1, key: str = "doc_id", text: str = "text",
+                      order: Column | None = None) -> DataFrame:
+    """Encode docs(key, text) into token files below folder out, in ascending order of the key or of the given order.
 
     tokenizer is the path of a tokenizers JSON file on the driver.  Returns shard, path, n_docs and
-    n_ids of each file; shard numbers follow the order of the keys.  end_id closes every document.
-    Null and empty texts have just that id.  Null keys come first; rows that repeat a key are all written.
+    n_ids of each file; shard numbers follow that order.  end_id closes every document.
+    Null and empty texts have just that id.  Nulls of the order come first; rows that repeat a key are all written.
     """
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as f:
@@ -167,7 +168,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, out: str, end_id: int = 1
             path = f"{out}/part-{shard:07d}.ids.zst"
             yield pd.DataFrame([(shard, path, *write_shard(path, _with(row, rows)))], columns=["shard", "path", "n_docs", "n_ids"])
 
-    ordered = docs.select(F.to_json(F.struct(F.col(key).alias("k"))).alias("key"), F.col(key).alias("place"), F.col(text).alias("text")) \
+    place = F.col(key) if order is None else order
+    ordered = docs.select(F.to_json(F.struct(F.col(key).alias("k"))).alias("key"), place.alias("place"), F.col(text).alias("text")) \
         .repartitionByRange("place").sortWithinPartitions("place", F.xxhash64("text")).select("key", "text")
     files = f"{out}/_shards"
     ordered.mapInPandas(write, "shard long, path string, n_docs long, n_ids long").write.parquet(files)

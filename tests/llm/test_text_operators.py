@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlake.llm import (block_labeller, decontamination, jaccard_join, line_frequency, mixing, repeated_passages, secret_scan,
                             token_files, url_model, warc_archive)
 from ledgerlake.session import run_folder
@@ -159,6 +160,15 @@ def test_token_files_round_trip(spark):
     assert [f["start"] for f in facts] == np.cumsum([0, *map(len, expected[:-1])]).tolist()
 
 
+def test_pipeline_writes_documents_in_random_order(spark):
+    """Token files neither follow the keys nor hold the copies of a document side by side; a rerun gives the same order."""
+    docs = frame(spark, [(i, f"text {i}", "a") for i in range(200) for _ in range(3)])
+    first, again = ([r["doc_id"] for r in corpus_pipeline.write_tokens(spark, d, "").orderBy("start").collect()]
+                    for d in (docs, docs.repartition(5)))
+    assert first == again and sorted(first) == sorted([*range(200)] * 3)
+    assert sum(a == b for a, b in zip(first, first[1:])) < 20 and 200 < sum(a < b for a, b in zip(first, first[1:])) < 400
+
+
 def test_mix_meets_its_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("abcd").alias("text"), F.when(F.col("id") % 6 == 0, "rare").otherwise("big").alias("source"))
     weights = spark.createDataFrame([("rare", 1.0), ("big", 1.0)], "source string, weight double")
