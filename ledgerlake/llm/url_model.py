@@ -53,11 +53,11 @@ def url_grams(host: Column, path: Column) -> Column:
 def fit_url_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS, features: int = 1 << 14):
     """Logistic regression on hashed n-grams of labelled(url, blocked 0/1).
 
-    The model is fitted on at most max_rows labelled rows, those with the smallest hash of the
-    url.  Rows without a url or label are left out; without any row the result is None.
+    The model is fitted on at most max_rows distinct labelled addresses, those with the smallest
+    hash of the url.  Rows without a url or label are left out; without any row the result is None.
     """
     rows = (labelled.where("url is not null and blocked is not null")
-            .select("url", F.col("blocked").cast("double").alias("label"))
+            .select("url", F.col("blocked").cast("double").alias("label")).distinct()
             .orderBy(F.xxhash64("url"), "url", "label").limit(max_rows)
             .select(url_grams(url_host(F.col("url")), url_path(F.col("url"))).alias("grams"), "label")
             .cache())

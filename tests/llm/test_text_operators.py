@@ -194,6 +194,13 @@ def test_addresses(spark):
         (1, "a.example.net", "/en/x", "example.net/en/", "allow"), (2, "b.net", "", None, "allow"), (3, "", "", None, "allow"), (4, "", "", None, "allow")]
 
 
+def test_repeated_addresses_do_not_fill_the_training_rows(spark):
+    pages = [(i, f"http://{'bad' if i % 2 else 'good'}{i}.com/") for i in range(20)]
+    labelled = spark.createDataFrame([(url, i % 2) for i, url in pages for _ in range(20)], "url string, blocked int")
+    judged = url_model.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), (), url_model.fit_url_model(labelled, max_rows=20))
+    assert found(judged, "page_id", "verdict") == sorted(((i, "block" if i % 2 else "allow") for i, _ in pages), key=repr)
+
+
 def test_secrets():
     text = 'é password = "hunter22" token: abc ' + "AKIA" + "Q7" * 9 + " plain words stay plain " + "0123456789abcdef" * 2
     assert [(secret_scan.KINDS[k], text[a:b]) for a, k, b in secret_scan.known_secrets(text)] == [
