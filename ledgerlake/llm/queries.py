@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (block_labeller, decontamination, jaccard_join, line_frequency, mixing, repeated_passages, secret_scan, token_files, url_model, warc_archive)
+from ledgerlake.llm import (block_labeller, decontamination, jaccard_join, line_frequency, mixing, repeated_bytes, repeated_passages, secret_scan, token_files, url_model, warc_archive)
 from ledgerlake.session import run_folder
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -104,3 +104,11 @@ def main_text_of_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = table(spark, sf_dir, "pages").select("page_id", "url", "html")
     found = block_labeller.extract_main_text(pages, block_labeller.train_labeller())
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def first_byte_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that start earlier in the corpus."""
+    kept = repeated_bytes.remove_repeated_bytes(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["last"] - span["first"])
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept_bytes", 256).alias("kept_sha256"))
