@@ -27,10 +27,12 @@ from ledgerlake.session import fits_broadcast
 LENGTH = 100
 # Bytes of text whose ranks a task works out at once; keeps the arrays in the processor's cache.
 STRETCH = 1 << 15
-# A longer text is worked on in pieces of so many bytes.
-LONG_TEXT = 1 << 20
+# Listed strings whose ranks a task works out at once.
+STRINGS = 256
 LISTED_DOCUMENTS = 1_000_000
-ROW = "core long, whole long, place long, mark int, first int, windows int, lead int"
+# place and mark name a document; span holds a block's first window, number of windows and the way to its anchor.
+ROW = "core long, whole long, place long, mark int, span long"
+NAMES = [part.split()[0] for part in ROW.split(", ")]
 JUDGED = ROW + ", late boolean"
 BYTE_RANKS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -40,8 +42,6 @@ def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     x = a * np.uint64(0x9E3779B97F4A7C15)
     x ^= x >> np.uint64(32)
     x += b
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(29)
     return x
 
 
@@ -69,15 +69,17 @@ class Ranks:
         ranks = self.doubled[part]
         return ranks[places] if part == n else pair(ranks[places], ranks[places + (n - part)])
 
-    def rows(self, anchor: np.ndarray, first: np.ndarray, windows: np.ndarray, n: int) -> dict[str, np.ndarray]:
+    def of_blocks(self, anchor: np.ndarray, first: np.ndarray, windows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """core and whole of blocks of windows: ranks of the n bytes that all of them hold, and of everything they hold."""
-        step = self.length + 1 - n
-        block = (anchor - first) // step
-        core = pair(self.at(anchor - block * step, n), block.astype(np.uint64))
+        block = (anchor - first) // (self.length + 1 - n)
+        core = pair(self.at(anchor - block * (self.length + 1 - n), n), block.astype(np.uint64))
         shape = (windows * (self.length + 1) + anchor - first).astype(np.uint64)
-        whole = pair(pair(self.at(first, self.length), self.at(first + windows - 1, self.length)), shape)
-        return {"core": core.view(np.int64), "whole": whole.view(np.int64), "first": first.astype(np.int32),
-                "windows": windows.astype(np.int32), "lead": (anchor - first).astype(np.int32)}
+        whole = pair(pair(shape, self.at(first, self.length)), self.at(first + windows - 1, self.length))
+        return core.view(np.int64), whole.view(np.int64)
+
+
+def packed(first: np.ndarray, windows: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    return first << 32 | windows << 16 | lead
 
 
 def least_in_reach(ranks: np.ndarray, reach: int) -> np.ndarray:
@@ -103,12 +105,6 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8))[cuts[0]:cuts[-1]], cuts - cuts[0]
 
 
-def table(rows: dict[str, np.ndarray], place: np.ndarray, mark: np.ndarray) -> pa.RecordBatch:
-    columns = rows | {"place": place, "mark": mark}
-    names = [part.split()[0] for part in ROW.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(columns[name]) for name in names], names)
-
-
 def all_blocks(length: int):
     """Task code: one row for each block of windows of each text."""
     n = lengths(length)[0]
@@ -118,49 +114,52 @@ def all_blocks(length: int):
             data, cuts = text_bytes(batch["body"])
             place, mark = np.asarray(batch["place"]), np.asarray(batch["mark"])
             for start in range(0, len(data) - length + 1, STRETCH):
-                piece = data[start:start + STRETCH + length - 1]
-                ranks = Ranks(piece, length)
+                ranks = Ranks(data[start:start + STRETCH + length - 1], length)
                 anchor = least_in_reach(ranks.doubled[n], length + 1 - n)
-                # Document of each window, and whether the window ends in it.
+                # A window belongs to the document it starts in, and counts if it ends there too.
                 from_doc, to_doc = np.searchsorted(cuts, (start, start + len(anchor) - 1), side="right")
-                docs = np.arange(from_doc - 1, to_doc)
-                inside = np.minimum(cuts[docs + 1], start + len(anchor)) - np.maximum(cuts[docs], start)
-                doc = np.repeat(docs, inside)
-                fits = np.arange(start, start + len(anchor)) + length <= np.repeat(cuts[docs + 1], inside)
-                begin = edges((anchor[1:] != anchor[:-1]) | (fits[1:] != fits[:-1]) | (doc[1:] != doc[:-1]))
-                windows = np.diff(np.append(begin, len(anchor)))
-                begin, windows = begin[fits[begin]], windows[fits[begin]]
-                rows = ranks.rows(anchor[begin], begin, windows, n)
-                own = doc[begin]
-                rows["first"] = (begin + start - cuts[own]).astype(np.int32)
-                yield table(rows, place[own], mark[own])
+                begins = np.maximum(cuts[from_doc - 1:to_doc] - start, 0)
+                ends = np.minimum(cuts[from_doc:to_doc + 1] - start - length + 1, len(anchor))
+                new = np.concatenate(([True], anchor[1:] != anchor[:-1]))
+                new[begins[begins < len(anchor)]] = True
+                new[np.maximum(ends, 0)[ends < len(anchor)]] = True
+                first = np.flatnonzero(new)
+                windows = np.diff(np.append(first, len(anchor)))
+                doc = np.searchsorted(begins, first, side="right") - 1
+                fits = first < ends[doc]
+                first, windows, doc = first[fits], windows[fits], doc[fits]
+                core, whole = ranks.of_blocks(anchor[first], first, windows, n)
+                own = doc + from_doc - 1
+                span = packed(first + start - cuts[own], windows, anchor[first] - first)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (core, whole, place[own], mark[own], span))], NAMES)
 
     return run
 
 
 def smaller_blocks(length: int, n: int):
-    """Task code: cut the listed blocks of each text into blocks whose windows share n bytes."""
+    """Task code: cut blocks, given with the bytes around their anchors, into blocks whose windows share n bytes."""
     step = length + 1 - n
 
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, cuts = text_bytes(batch["string"])
+        span, begin = np.asarray(batch["span"]), np.asarray(batch["begin"])
+        first, windows, lead = span >> 32, span >> 16 & 0xFFFF, span & 0xFFFF
+        low, high = (lead - windows + 1) // step, lead // step
+        parts = high - low + 1
+        of = np.repeat(np.arange(len(span)), parts)
+        block = low[of] + np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
+        far = np.minimum((block + 1) * step - 1, lead[of])
+        near = np.maximum(block * step, (lead - windows + 1)[of])
+        anchor = (first + lead)[of]
+        held = anchor + (cuts[:-1] - begin)[of]
+        core, whole = Ranks(data, length).of_blocks(held, held - far, far - near + 1, n)
+        columns = core, whole, np.asarray(batch["place"])[of], np.asarray(batch["mark"])[of], packed(anchor - far, far - near + 1, far)
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], NAMES)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch["blocks"]
-            place, mark = np.asarray(batch["place"]), np.asarray(batch["mark"])
-            for i in range(batch.num_rows):
-                data, _ = text_bytes(batch["body"].slice(i, 1))
-                listed = np.stack([np.asarray(lists.slice(i, 1).flatten().field(k)).astype(np.int64) for k in range(3)])
-                for start in np.unique(listed[0] // LONG_TEXT) * LONG_TEXT:
-                    first, windows, lead = listed[:, listed[0] // LONG_TEXT * LONG_TEXT == start]
-                    low, high = (lead - windows + 1) // step, lead // step
-                    parts = high - low + 1
-                    of = np.repeat(np.arange(len(first)), parts)
-                    block = low[of] + np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
-                    far = np.minimum((block + 1) * step - 1, lead[of])
-                    near = np.maximum(block * step, (lead - windows + 1)[of])
-                    anchor = (first + lead)[of] - start
-                    rows = Ranks(data[start:start + LONG_TEXT + 2 * length], length).rows(anchor, anchor - far, far - near + 1, n)
-                    rows["first"] += np.int32(start)
-                    yield table(rows, np.repeat(place[i:i + 1], len(of)), np.repeat(mark[i:i + 1], len(of)))
+            for start in range(0, batch.num_rows, STRINGS):
+                yield cut(batch.slice(start, STRINGS))
 
     return run
 
@@ -172,32 +171,30 @@ def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     At both ends of a partition the neighbours aren't known, so the first row and the last first one
     stay open.  One row is held back until the next one with another rank comes.
     """
-    names = [part.split()[0] for part in ROW.split(", ")]
     held, held_new = None, False
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = {name: np.asarray(batch[name]) for name in names}
+        rows = {name: np.asarray(batch[name]) for name in NAMES}
         if held is not None:
-            rows = {name: np.concatenate((held[name], rows[name])) for name in names}
-        differs = {name: rows[name][1:] != rows[name][:-1] for name in names}
+            rows = {name: np.concatenate((held[name], rows[name])) for name in NAMES}
+        differs = {name: rows[name][1:] != rows[name][:-1] for name in NAMES}
         new_core = np.concatenate(([held_new], differs["core"]))
         new = np.concatenate(([True], differs["core"] | differs["whole"]))
         late = ~new
-        late[1:] &= differs["place"] | differs["mark"] | differs["first"]
+        late[1:] &= differs["place"] | differs["mark"] | differs["span"]
         heads = np.flatnonzero(new)
         alone = new_core[heads[:-1]] & new_core[heads[1:]]
         given = np.sort(np.concatenate((np.flatnonzero(late), heads[:-1][~alone])))
-        held, held_new = {name: rows[name][heads[-1:]] for name in names}, bool(new_core[heads[-1]])
-        yield pa.RecordBatch.from_arrays([*(pa.array(rows[name][given]) for name in names), pa.array(late[given])], [*names, "late"])
+        held, held_new = {name: rows[name][heads[-1:]] for name in NAMES}, bool(new_core[heads[-1]])
+        yield pa.RecordBatch.from_arrays([*(pa.array(rows[name][given]) for name in NAMES), pa.array(late[given])], [*NAMES, "late"])
     if held is not None:
-        yield pa.RecordBatch.from_arrays([*(pa.array(held[name]) for name in names), pa.array([False])], [*names, "late"])
+        yield pa.RecordBatch.from_arrays([*(pa.array(held[name]) for name in NAMES), pa.array([False])], [*NAMES, "late"])
 
 
 def ranked(rows: DataFrame) -> DataFrame:
     """rows sorted by their pair of ranks and then by place, and judged; equal pairs may span many tasks."""
-    order = ["core", "whole", "place", "mark", "first"]
-    return stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(judge, JUDGED), "ranked")
+    return stored(rows.repartitionByRange(*NAMES).sortWithinPartitions(*NAMES).mapInArrow(judge, JUDGED), "ranked")
 
 
 def with_lists(docs: DataFrame, listed: DataFrame) -> DataFrame:
@@ -208,21 +205,47 @@ def with_lists(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return docs.join(listed, ["place", "mark"])
 
 
+def first_of(span: str) -> Column:
+    return F.shiftright(span, 32).cast("int")
+
+
+def windows_of(span: str) -> Column:
+    return F.shiftright(span, 16).bitwiseAND(0xFFFF).cast("int")
+
+
+def anchor_of(span: str) -> Column:
+    return (F.shiftright(span, 32) + F.col(span).bitwiseAND(0xFFFF)).cast("int")
+
+
+def open_strings(texts: DataFrame, judged: DataFrame, length: int) -> DataFrame:
+    """place, mark, anchor, begin and string: the bytes of all windows of each block that is still open."""
+    blocks = judged.where("not late").groupBy("place", "mark").agg(F.collect_list("span").alias("spans"))
+
+    def string(span: Column) -> Column:
+        begin = F.shiftright(span, 32).cast("int")
+        size = F.shiftright(span, 16).bitwiseAND(0xFFFF).cast("int") + (length - 1)
+        return F.struct(span.alias("block"), begin.alias("begin"), F.substring("body", begin + 1, size).alias("string"))
+
+    rows = with_lists(texts, stored(blocks, "open_blocks")).select("place", "mark", F.explode(F.transform("spans", string)).alias("s"))
+    return stored(rows.select("place", "mark", "s.*").withColumn("anchor", anchor_of("block")).drop("block"), "open_strings")
+
+
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
-    """place, mark, first and windows: runs of windows of texts(place, mark, body) that stand earlier."""
-    rounds = lengths(length)
+    """place, mark and span: runs of windows of texts(place, mark, body) that stand earlier."""
     judged = ranked(texts.mapInArrow(all_blocks(length), ROW))
     late = judged.where("late")
-    for n in rounds[1:]:
-        blocks = stored(judged.where("not late").groupBy("place", "mark")
-                        .agg(F.collect_list(F.struct("first", "windows", "lead")).alias("blocks")), "open_blocks")
-        judged = ranked(with_lists(texts, blocks).mapInArrow(smaller_blocks(length, n), ROW))
+    strings = open_strings(texts, judged, length)
+    for n in lengths(length)[1:]:
+        blocks = judged.where("not late").select("place", "mark", "span", anchor_of("span").alias("anchor"))
+        # Blocks cut where a stretch of text ends share an anchor, but not their windows.
+        inside = (first_of("span") >= F.col("begin")) & (first_of("span") + windows_of("span") + length - 1 <= F.col("begin") + F.length("string"))
+        judged = ranked(blocks.join(strings, ["place", "mark", "anchor"]).where(inside).mapInArrow(smaller_blocks(length, n), ROW))
         late = late.union(judged.where("late"))
     # After the last round only rows at the ends of partitions are open, two a partition at most.
     ends = judged.where("not late")
-    before = ends.groupBy("core", "whole").agg(F.min(F.struct("place", "mark", "first")).alias("before"))
-    late = late.union(ends.join(before, ["core", "whole"]).where(F.struct("place", "mark", "first") > F.col("before")).select(*judged.columns))
-    return late.select("place", "mark", "first", "windows")
+    before = ends.groupBy("core", "whole").agg(F.min(F.struct("place", "mark", "span")).alias("before"))
+    late = late.union(ends.join(before, ["core", "whole"]).where(F.struct("place", "mark", "span") > F.col("before")).select(*judged.columns))
+    return late.select("place", "mark", "span")
 
 
 def cut_out(length: int):
@@ -258,7 +281,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, key: str = "doc
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = docs.select(place.alias("place"), F.hash(F.col(text)).alias("mark"), body.alias("body")).where(F.length("body") >= length)
     ranges = stored(repeated_ranges(texts, length).groupBy("place", "mark")
-                    .agg(F.collect_list("first").alias("firsts"), F.collect_list("windows").alias("counts")), "repeated_ranges")
+                    .agg(F.collect_list(first_of("span")).alias("firsts"), F.collect_list(windows_of("span")).alias("counts")), "repeated_ranges")
 
     others = [c for c in docs.columns if c not in ("n_bytes", "removed", "kept_bytes")]
     held = docs.select(F.struct(*others).alias("row"), place.alias("place"), F.hash(F.col(text)).alias("mark"), body.alias("body"))

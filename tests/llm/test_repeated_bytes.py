@@ -39,7 +39,7 @@ def by_hand(rows: list[tuple], length: int) -> dict:
 def test_equals_brute_force(spark, monkeypatch, length, partitions):
     """Short stretches and many partitions put repeats at the edges of both."""
     monkeypatch.setattr(repeated_bytes, "STRETCH", 256)
-    monkeypatch.setattr(repeated_bytes, "LONG_TEXT", 128)
+    monkeypatch.setattr(repeated_bytes, "STRINGS", 7)
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     docs = spark.createDataFrame(texts(), "doc_id long, text string").repartition(5)
     result = repeated_bytes.remove_repeated_bytes(docs, length).collect()
