@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (block_labeller, decontamination, jaccard_join, line_frequency, mixing, repeated_bytes, repeated_passages, secret_scan, token_files, url_model, warc_archive)
+from ledgerlake.llm import (block_labeller, decontamination, jaccard_join, line_frequency, merkle_manifest, mixing, repeated_bytes, repeated_passages, secret_scan, token_files, url_model, warc_archive)
 from ledgerlake.session import run_folder
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -112,3 +112,17 @@ def first_byte_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["last"] - span["first"])
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def proven_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merkle proof of every document; in a third of them the text is put in lower case, to show that the proof finds it."""
+    docs = table(spark, sf_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "lang", merkle_manifest.record_digest(*fields, F.col("text")).alias("leaf"),
+                         merkle_manifest.record_digest(*fields, changed).alias("claimed"))
+    proven = merkle_manifest.prove_records(leaves, "lang", "doc_id", "leaf")
+    folded = merkle_manifest.fold_path(F.col("claimed"), F.col("path"))
+    return proven.select("doc_id", "leaf", "subroot", "root", merkle_manifest.path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
