@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (block_labeller, decontamination, jaccard_join, line_frequency, merkle_manifest, mixing, repeated_bytes, repeated_passages, secret_scan, token_files, url_model, warc_archive)
+from ledgerlake.llm import (block_labeller, decontamination, jaccard_join, line_frequency, merkle_manifest, mixing, repeated_bytes, repeated_passages, secret_scan, token_alignment, token_files, url_model, warc_archive)
 from ledgerlake.session import run_folder
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -126,3 +126,13 @@ def proven_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     folded = merkle_manifest.fold_path(F.col("claimed"), F.col("path"))
     return proven.select("doc_id", "leaf", "subroot", "root", merkle_manifest.path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")) \
         .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers fit together in every document, and how common their links are in all."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(table(spark, sf_dir, "documents").select("doc_id", "text"),
+                                           os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    groups = F.when(F.col("alignment.n_a") == 0, "").otherwise(F.sha2("alignment.groups", 256)).alias("groups_sha256")
+    scored = token_alignment.score_links(aligned.select("doc_id", *(F.col(f"alignment.{c}").alias(c) for c in ("n_a", "n_b", "n_groups", "n_links")), groups, "alignment"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
