@@ -24,14 +24,24 @@ from ledgerlake.llm.storage import stored
 from ledgerlake.session import BROADCAST_ROW_LIMIT
 
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
+WHITE = [chr(c) for c in range(0x3001) if chr(c).isspace()]
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Characters of text that a task aligns at once, and distinct words that it remembers.
 PIECE = 1 << 22
+# New words that are encoded as one text.
+TOGETHER = 256
 REMEMBERED = 1 << 20
 ID_BITS = 20
 FACTS = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
 
 
+def cut_words(text: str) -> list[str]:
+    """Words of a text, cut at single spaces between them."""
+    if len(text.split()) == 1 + sum(map(text.count, WHITE)):  # all white space is single and inside
+        return text.split(" ")
+    return WORD_BREAK.split(text)
+
+
 class ByteTokenizer:
     """Byte-level BPE from a tokenizers file: token ids of a text, and the bytes of each id."""
 
@@ -47,10 +57,11 @@ class ByteTokenizer:
         byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
         ranks = {bytes(byte_of[c] for c in token): n for token, n in held["model"]["vocab"].items() if token not in special}
         self.bytes_of = {n: token for token, n in ranks.items()}
+        self.sizes = np.array([len(self.bytes_of.get(n, b"")) for n in range(max(self.bytes_of) + 1)])
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(" " + word) for word in words]
+    def encode(self, text: str) -> list[int]:
+        return self.encoding.encode_ordinary(" " + text)
 
 
 class PieceTokenizer:
@@ -65,9 +76,45 @@ class PieceTokenizer:
             raise ValueError("the model has pieces of several words, so words can't be aligned one by one")
         self.bytes_of = {n: bytes([int(name[3:5], 16)]) if self.model.is_byte(n) else name.replace("▁", " ").encode()
                          for n, name in enumerate(names)}
-
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return self.model.encode(words, num_threads=1)
+        self.sizes = np.array([len(token) for token in self.bytes_of.values()])
+
+    def encode(self, text: str) -> list[int]:
+        return self.model.encode(text)
+
+
+def encode_words(side: ByteTokenizer | PieceTokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all words in a row, and each word's number of them; 0 if they don't give back its bytes."""
+    ids, counts = [], []
+
+    def encode(part: list[str]) -> None:
+        text = " ".join(part)
+        found = side.encode(text)
+        pieces = [side.bytes_of[n] for n in found]
+        if b"".join(pieces) == b" " + text.encode():
+            ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+            word_ends = np.cumsum([len(word.encode()) + 1 for word in part])
+            ids.append(np.array(found, np.int64))
+            counts.append(np.diff(np.searchsorted(ends, word_ends, side="right"), prepend=0))
+        elif len(part) > 1:
+            encode(part[:len(part) // 2])
+            encode(part[len(part) // 2:])
+        else:
+            counts.append(np.zeros(1, np.int64))
+
+    start = 0
+    for i, word in enumerate(words):
+        # A word with white space at its ends would join its neighbour.
+        if word != word.strip():
+            if start < i:
+                encode(words[start:i])
+            encode([word])
+            start = i + 1
+        elif i + 1 - start == TOGETHER:
+            encode(words[start:i + 1])
+            start = i + 1
+    if start < len(words):
+        encode(words[start:])
+    return np.concatenate([*ids, np.zeros(0, np.int64)]), np.concatenate(counts)
 
 
 def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +149,8 @@ class Words:
 
     def __init__(self, a: ByteTokenizer, b: PieceTokenizer):
         self.a, self.b = a, b
+        ids = range(max(len(a.sizes), len(b.sizes)))
+        self.written_ids = [f"{n}{mark}" for mark in ",|;" for n in ids]
         self.forget()
 
     def forget(self) -> None:
@@ -109,21 +158,14 @@ class Words:
         self.facts = np.zeros((0, 5), np.int64)
         self.begin, self.pairs, self.times = np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def tokens(self, side: ByteTokenizer | PieceTokenizer, words: list[str]) -> tuple[list[list[int]], np.ndarray]:
-        found = side.encode(words)
-        same = [b"".join(map(side.bytes_of.__getitem__, ids)) == b" " + word.encode() for ids, word in zip(found, words)]
-        return found, np.array(same, bool)
-
     def learn(self, words: list[str]) -> None:
         """Align new words; one whose tokens don't give back its bytes is marked and has no tokens."""
-        (tokens_a, same_a), (tokens_b, same_b) = self.tokens(self.a, words), self.tokens(self.b, words)
-        good = same_a & same_b
+        encoded = [encode_words(side, words) for side in (self.a, self.b)]
+        good = np.logical_and(*(counts > 0 for _, counts in encoded))
         sides = []
-        for tokens, side in ((tokens_a, self.a), (tokens_b, self.b)):
-            kept = [ids if ok else [] for ids, ok in zip(tokens, good)]
-            ids = np.fromiter(chain.from_iterable(kept), np.int64)
-            sizes = np.fromiter((len(side.bytes_of[n]) for n in ids.tolist()), np.int64, len(ids))
-            sides.append((ids, np.repeat(np.arange(len(words)), [len(k) for k in kept]), np.cumsum(sizes)))
+        for (ids, counts), side in zip(encoded, (self.a, self.b)):
+            ids, of = ids[np.repeat(good, counts)], np.repeat(np.arange(len(words)), np.where(good, counts, 0))
+            sides.append((ids, of, np.cumsum(side.sizes[ids])))
         (ids_a, word_a, ends_a), (ids_b, word_b, ends_b) = sides
         last_a, last_b = last_of_group(ends_a, ends_b) if len(ids_a) else (ids_a, ids_b)
         lasts = np.unique(last_a)
@@ -153,21 +195,21 @@ class Words:
         self.begin = np.concatenate((self.begin, self.begin[-1] + np.cumsum(per_word(word))))
         self.facts, self.pairs, self.times = np.concatenate((self.facts, facts)), np.concatenate((self.pairs, pair)), np.concatenate((self.times, times))
 
-    @staticmethod
-    def written(ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, group_b: np.ndarray, sizes: np.ndarray) -> list[str]:
+    def written(self, ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, group_b: np.ndarray, sizes: np.ndarray) -> list[str]:
         """Each word's groups as text: A ids, a bar, B ids, and a semicolon between groups."""
         place = np.concatenate((2 * group_a, 2 * group_b + 1))
         order = np.argsort(place, kind="stable")
         place = place[order]
         after = np.append(place[1:], -1)
-        marks = np.where(after == place, 0, np.where(place % 2 == 0, 1, 2)).tolist()
-        tokens = [f"{n}{',|;'[mark]}" for n, mark in zip(np.concatenate((ids_a, ids_b))[order].tolist(), marks)]
+        marks = np.where(after == place, 0, np.where(place % 2 == 0, 1, 2))
+        shown = np.concatenate((ids_a, ids_b))[order] + marks * (len(self.written_ids) // 3)
+        tokens = list(map(self.written_ids.__getitem__, shown.tolist()))
         ends = np.cumsum(sizes).tolist()
         return ["".join(tokens[a:b])[:-1] for a, b in zip([0, *ends], ends)]
 
     def documents(self, texts: list[str]) -> pa.StructArray:
         """Facts of whole texts, from those of their words."""
-        cut = [WORD_BREAK.split(text) if text else [] for text in texts]
+        cut = [cut_words(text) if text else [] for text in texts]
         if len(self.number) > REMEMBERED:
             self.forget()
         new = set(chain.from_iterable(cut)).difference(self.number)
