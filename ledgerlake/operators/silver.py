@@ -96,24 +96,42 @@ def silver_transacoes(delivered: DataFrame, contas: DataFrame, tipos: DataFrame,
     return _split(judged, conformed_transacoes_columns(), raw_cols, materialize)
 
 
-def silver_clientes(clientes: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Normalised CPF, conformed birth date, one customer per CPF (lowest ID); others rejected."""
-    cpf = F.translate(strip_outer_space(F.col("CPF")), ".-", "")
-    judged = clientes.withColumn("_cpf", cpf).withColumn("reason", _first_reason([
+def plain_cpf(cpf: Column) -> Column:
+    """A taxpayer number without outer white space, dots and hyphens."""
+    return F.translate(strip_outer_space(cpf), ".-", "")
+
+
+def judge_clientes(clientes: DataFrame) -> DataFrame:
+    """clientes with a reason column: the first rule that a customer fails on its own, or NULL."""
+    cpf = plain_cpf(F.col("CPF"))
+    return clientes.withColumn("reason", _first_reason([
         (conversion_failed(CLIENTES_CONVERSIONS), "bad_date"),
-        (F.col("_cpf").isNotNull() & ~F.col("_cpf").rlike(r"^[0-9]{11}\z"), "bad_cpf"),
+        (cpf.isNotNull() & ~cpf.rlike(r"^[0-9]{11}\z"), "bad_cpf"),
         (F.char_length(F.col("Nome")) > 100, "too_long"),
     ]))
-    # Among rows still valid, the lowest Cliente_ID keeps each CPF.
+
+
+def settle_shared_cpf(judged: DataFrame) -> DataFrame:
+    """judged customers, where of those without another fault the lowest Cliente_ID keeps each CPF."""
+    judged = judged.withColumn("_cpf", plain_cpf(F.col("CPF"))) \
+        .withColumn("reason", F.when(F.col("reason") != "duplicate_cpf", F.col("reason")))
     winners = (judged.where(F.col("reason").isNull() & F.col("_cpf").isNotNull())
                .groupBy("_cpf").agg(F.min("Cliente_ID").alias("Cliente_ID"))
                .withColumn("_winner", F.lit(True)))
-    judged = judged.join(winners, ["_cpf", "Cliente_ID"], "left").withColumn(
+    return judged.join(winners, ["_cpf", "Cliente_ID"], "left").withColumn(
         "reason", F.when(F.col("reason").isNull() & F.col("_cpf").isNotNull()
-                         & F.col("_winner").isNull(), F.lit("duplicate_cpf")).otherwise(F.col("reason")))
-    accepted_cols = [F.col("Cliente_ID"), F.col("Nome"), F.col("_cpf").alias("CPF"),
-                     parse_iso_date(F.col("Data_Nascimento")).alias("Data_Nascimento")]
-    return _split(judged, accepted_cols, clientes.columns, materialize)
+                         & F.col("_winner").isNull(), F.lit("duplicate_cpf")).otherwise(F.col("reason"))).drop("_cpf", "_winner")
+
+
+def clientes_accepted_columns() -> list[Column]:
+    """The Silver customer columns: plain CPF, and the birth date as a date."""
+    return [F.col("Cliente_ID"), F.col("Nome"), plain_cpf(F.col("CPF")).alias("CPF"),
+            parse_iso_date(F.col("Data_Nascimento")).alias("Data_Nascimento")]
+
+
+def silver_clientes(clientes: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Normalised CPF, conformed birth date, one customer per CPF (lowest ID); others rejected."""
+    return _split(settle_shared_cpf(judge_clientes(clientes)), clientes_accepted_columns(), clientes.columns, materialize)
 
 
 def judge_contas(contas: DataFrame, clientes: DataFrame, agencias: DataFrame) -> DataFrame:
@@ -149,25 +167,41 @@ def normalize_card_type(c: Column) -> Column:
     return out
 
 
-def silver_cartoes(cartoes: DataFrame, contas: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Every card number masked, card type normalised; orphan-account rows rejected (masked too)."""
+def judge_cartoes(cartoes: DataFrame, contas: DataFrame) -> DataFrame:
+    """cartoes with masked numbers and a reason column: orphan_account, or NULL for an accepted card."""
     flagged = _flag(cartoes, "Conta_ID", cartoes, contas, "Conta_ID", "_oa")
     masked = flagged.withColumn("Numero_Cartao_Mascarado", mask_card_number(F.col("Numero_Cartao_Mascarado")))
-    judged = masked.withColumn("reason", _first_reason([(F.col("_oa"), "orphan_account")]))
-    accepted_cols = [F.col("Cartao_ID"), F.col("Conta_ID"), F.col("Numero_Cartao_Mascarado"),
-                     normalize_card_type(F.col("Tipo_Cartao")).alias("Tipo_Cartao")]
-    return _split(judged, accepted_cols, cartoes.columns, materialize)
+    return masked.withColumn("reason", _first_reason([(F.col("_oa"), "orphan_account")])).drop("_oa")
 
 
-def silver_emprestimos(emprestimos: DataFrame, clientes: DataFrame,
-                       materialize: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Principal, instalments and contract date conformed; failed conversions and orphan borrowers rejected."""
+def cartoes_accepted_columns() -> list[Column]:
+    """The Silver card columns: masked number and one spelling for each card type."""
+    return [F.col("Cartao_ID"), F.col("Conta_ID"), F.col("Numero_Cartao_Mascarado"),
+            normalize_card_type(F.col("Tipo_Cartao")).alias("Tipo_Cartao")]
+
+
+def silver_cartoes(cartoes: DataFrame, contas: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Every card number masked, card type normalised; orphan-account rows rejected (masked too)."""
+    return _split(judge_cartoes(cartoes, contas), cartoes_accepted_columns(), cartoes.columns, materialize)
+
+
+def judge_emprestimos(emprestimos: DataFrame, clientes: DataFrame) -> DataFrame:
+    """emprestimos with a reason column: the first failing loan rule, or NULL for an accepted row."""
     flagged = _flag(emprestimos, "Cliente_ID", emprestimos, clientes, "Cliente_ID", "_oc")
-    judged = flagged.withColumn("reason", _first_reason([
+    return flagged.withColumn("reason", _first_reason([
         (conversion_failed(EMPRESTIMOS_CONVERSIONS), "bad_value"),
         (F.col("_oc"), "orphan_customer"),
-    ]))
-    accepted_cols = [F.col("Emprestimo_ID"), F.col("Cliente_ID")] + [
+    ])).drop("_oc")
+
+
+def emprestimos_accepted_columns() -> list[Column]:
+    """The Silver loan columns, conformed from the raw ones."""
+    return [F.col("Emprestimo_ID"), F.col("Cliente_ID")] + [
         EMPRESTIMOS_CONVERSIONS[c](F.col(c)).alias(c)
         for c in ("Valor_Contratado", "Parcelas", "Data_Contrato")]
-    return _split(judged, accepted_cols, emprestimos.columns, materialize)
+
+
+def silver_emprestimos(emprestimos: DataFrame, clientes: DataFrame,
+                       materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Principal, instalments and contract date conformed; failed conversions and orphan borrowers rejected."""
+    return _split(judge_emprestimos(emprestimos, clientes), emprestimos_accepted_columns(), emprestimos.columns, materialize)
