@@ -77,8 +77,10 @@ def trace_funds(transfers: DataFrame, account: int | None = None, start: datetim
         start = earliest["Data_Hora"] if start is None else start
     others = moves.where(F.col("receiver") != F.lit(account).cast("long"))
     how = F.min(F.struct("Data_Hora", "Transacao_ID", "sender")).alias("how")
+    # As text, because a Python time would be moved to the session's time zone.
+    since_start = F.lit(start.isoformat() if start else None).cast("timestamp_ntz")
 
-    sent = others.where((F.col("sender") == F.lit(account).cast("long")) & (F.col("Data_Hora") >= F.lit(start).cast("timestamp_ntz")))
+    sent = others.where((F.col("sender") == F.lit(account).cast("long")) & (F.col("Data_Hora") >= since_start))
     reached = fresh = stored_table(sent.groupBy("receiver").agg(how), "funds_reached")
     while not fresh.isEmpty():
         since = fresh.select(F.col("receiver").alias("sender"), F.col("how.Data_Hora").alias("since"))

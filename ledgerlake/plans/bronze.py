@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_event_time
+from ledgerlake.operators import layout
 from ledgerlake.operators.audit import AUDIT_COLUMNS, DEFAULT_SOURCE, Batch
 from ledgerlake.operators.audit import stamp_audit_columns as stamp
 from ledgerlake.operators.audit import with_batch_id, with_lineage, with_load_time
@@ -296,9 +297,10 @@ def cluster_by_key(spark: SparkSession, root: str, out: str | None = None,
     out = out or run_folder(spark, "cluster_by_key")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     contas_name, transacoes_name = _table_name("contas_by_cliente"), _table_name("transacoes_by_origem")
-    (read_table(spark, root, "Contas").write.bucketBy(n, "Cliente_ID").sortBy("Cliente_ID")
+    # Rows go to the task of their bucket first, so that a bucket is one file.
+    (read_table(spark, root, "Contas").repartition(n, "Cliente_ID").write.bucketBy(n, "Cliente_ID").sortBy("Cliente_ID")
      .option("path", f"{out}/{contas_name}").saveAsTable(contas_name))
-    (read_table(spark, root, "Transacoes").write.bucketBy(n, "Conta_Origem_ID").sortBy("Conta_Origem_ID")
+    (read_table(spark, root, "Transacoes").repartition(n, "Conta_Origem_ID").write.bucketBy(n, "Conta_Origem_ID").sortBy("Conta_Origem_ID")
      .option("path", f"{out}/{transacoes_name}").saveAsTable(transacoes_name))
     return clustered_rollup(spark.table(contas_name), spark.table(transacoes_name))
 
@@ -314,6 +316,14 @@ def clustered_rollup(contas: DataFrame, transacoes: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("transfers"), F.count(F.lit(1)).cast("bigint").alias("accounts"))
 
 
+def store_by_both_accounts(spark: SparkSession, root: str, out: str | None = None, files: int = 64) -> DataFrame:
+    """Store transfers so that a sender's and a receiver's are each found in few files; the range of accounts in each file."""
+    out = out or run_folder(spark, "store_by_both_accounts")
+    ranges = layout.store_for_two_keys(read_table(spark, root, "Transacoes"), "Conta_Origem_ID", "Conta_Destino_ID", f"{out}/transacoes", files)
+    return ranges.select("file_no", "rows", F.col("min_first").alias("min_sender"), F.col("max_first").alias("max_sender"),
+                         F.col("min_second").alias("min_receiver"), F.col("max_second").alias("max_receiver"))
+
+
 # ---------------------------------------------------------------- keyed merge of transfers
 
 def delivery_batches(delivered: DataFrame, batches: int) -> list[DataFrame]:

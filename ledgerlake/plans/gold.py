@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import money_trails, silver, summaries
+from ledgerlake.operators import money_trails, segments, silver, summaries
 from ledgerlake.plans.checks import EVENT_TIME_SQL, ISO_DATE_SQL, MONEY_SQL
 from ledgerlake.sources.tables import read_bank, read_delivered, read_table
 
@@ -124,6 +124,12 @@ def circular_transfers(spark: SparkSession, root: str) -> DataFrame:
     return money_trails.circular_transfers(accepted_transacoes(spark, root))
 
 
+def customer_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Customers in k groups of similar balance, borrowing and transfer activity, with the distance to their group's centre."""
+    return segments.assign_segments(customer_position(spark, root), "Cliente_ID",
+                                    ["total_balance", "total_principal", "transfers_out", "amount_out"], k)
+
+
 def trace_funds(spark: SparkSession, root: str) -> DataFrame:
     """Accounts that money of the first sender may have reached, with the transfer that first brought it."""
     return money_trails.trace_funds(accepted_transacoes(spark, root))

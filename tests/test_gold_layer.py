@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from itertools import groupby
 
 import pytest
@@ -10,6 +11,7 @@ from bank_tables import data_dir
 from compare import assert_same_rows
 from ledgerlake.operators.money_trails import circular_transfers, trace_funds
 from ledgerlake.plans import gold, gold_layer
+from ledgerlake.plans.bronze import run_full_load
 from ledgerlake.session import run_folder
 from pyspark.sql import functions as F
 
@@ -48,6 +50,16 @@ def test_trail_needs_later_transfers(spark):
     assert trace_funds(_transfers(spark, [])).count() == 0
 
 
+def test_trail_in_another_time_zone(spark):
+    """The start is the time as written, wherever the session and the machine are."""
+    rows = [(1, 1, 2, 5, "2025-01-01T10:00:00"), (2, 2, 3, 5, "2025-01-01T11:00:00")]
+    for zone in ("Asia/Tokyo", "America/Sao_Paulo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        found = trace_funds(_transfers(spark, rows)).count(), trace_funds(_transfers(spark, rows), 1, datetime(2025, 1, 1, 10, 1)).count()
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert found == (2, 0)
+
+
 def test_circle_of_exactly_three_days(spark):
     rows = [(1, 1, 2, 5, "2025-01-01T10:00:00"), (2, 2, 3, 4, "2025-01-02T10:00:00"), (3, 3, 1, 3, "2025-01-04T10:00:00"),
             (4, 3, 1, 3, "2025-01-04T10:00:01"), (5, 3, 2, 9, "2025-01-02T11:00:00")]
@@ -63,3 +75,6 @@ def test_gold_tables_rest_on_stored_silver(spark):
         assert lines[name][0] == len(expected)
         assert_same_rows(spark.read.parquet(f"{out}/gold/{name}").collect(), [tuple(r) for r in expected])
     assert {r["gold_table"]: (r["rows"], r["total"]) for r in gold_layer.write_gold(spark, out).collect()} == lines
+    run_full_load(spark, root, f"{out}/bronze", "a later batch without Silver")
+    with pytest.raises(ValueError):
+        gold_layer.write_gold(spark, out)
