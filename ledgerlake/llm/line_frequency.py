@@ -19,7 +19,10 @@ MAX_REPEATED_SHARE = 50
 LINE_DOCUMENTS = 20
 LISTED_LINES = 20_000
 LISTED_PASSAGES = 200_000
-SAMPLE = 16
+# A text is judged by up to 64 of its passages, and is a copy if other texts hold at least this share of them.  Texts that
+# share 75 % of all passages that both hold share 86 % of their own.
+SAMPLE_BITS = 6
+COPY_SHARE = 0.8
 ONE_DOCUMENT = 1 << 32
 MIN_SHARE_LEFT = 0.5
 
@@ -92,20 +95,28 @@ def with_host_lines(docs: DataFrame, lines: DataFrame, host: str, text: str) ->
 
 
 def with_passage_sample(docs: DataFrame, host: str, text: str) -> DataFrame:
-    """docs with q_sample: the smallest hashes among a text's 3-word windows; similar texts of a host share most of them."""
+    """docs with q_sample: the smallest hash of a text's 3-word windows in each of 64 classes of hashes.
+
+    A text that holds all passages of another and many more has other smallest hashes, so it isn't its copy.
+    """
     windows = F.when(F.size("q_words") >= 3, F.transform(
         F.sequence(F.lit(0), F.size("q_words") - 3),
         lambda i: F.xxhash64(F.get("q_words", i), F.get("q_words", i + 1), F.get("q_words", i + 2)))).otherwise(F.array(F.xxhash64("q_words")))
-    smallest = F.slice(F.sort_array(F.array_distinct(windows)), 1, SAMPLE)
-    return (docs.withColumn("q_words", settled(words(F.lower(F.col(text))))).withColumn("q_smallest", settled(smallest))
-            .withColumn("q_sample", F.transform("q_smallest", lambda h: F.xxhash64(F.col(host), h))).drop("q_words", "q_smallest"))
+
+    def class_of(hash_: Column) -> Column:
+        return F.shiftright(hash_, 64 - SAMPLE_BITS)
+
+    smallest = F.filter("q_hashes", lambda h, i: (i == 0) | (class_of(h) != class_of(F.get("q_hashes", i - 1))))
+    return (docs.withColumn("q_words", settled(words(F.lower(F.col(text))))).withColumn("q_hashes", settled(F.sort_array(windows)))
+            .withColumn("q_sample", F.transform(smallest, lambda h: F.xxhash64(F.col(host), h))).drop("q_words", "q_hashes"))
 
 
 def boilerplate_lines(docs: DataFrame, host: str, text: str = "text", documents: int = LINE_DOCUMENTS) -> DataFrame:
     """q_host and q_line: hashes of the lines that more than the given number of a host's documents hold.
 
     Copies count as one document, so that a text doesn't become boilerplate by being repeated.  Texts are
-    copies if they share at least half of their passages, judged by samples.  Each of n copies counts 1/n.
+    copies if they share three quarters of the passages that both hold, judged by samples.  Each of n copies
+    counts 1/n.  Pages that are mostly boilerplate share less and count in full.
     """
     frequent = stored(docs.select(F.col(host).alias("q_host"), F.explode(line_hashes(text)).alias("q_line"))
                       .groupBy("q_host", "q_line").agg(F.count("*").alias("n")).where(F.col("n") > documents).select("q_host", "q_line"),
@@ -117,10 +128,10 @@ def boilerplate_lines(docs: DataFrame, host: str, text: str = "text", documents:
 
     passages = sampled.select("q_doc", F.size("q_sample").alias("q_size"), F.explode("q_sample").alias("q_passage"))
     repeated = stored(passages.groupBy(F.col("q_passage").alias("q_again")).agg(F.count("*").alias("n")).where("n > 1"), "repeated_passages")
-    half = F.ceil(F.col("q_size") / 2).cast("int")
+    enough = F.ceil(F.col("q_size") * COPY_SHARE).cast("int")
     copies = (checked_join(passages, repeated, F.col("q_passage") == F.col("q_again"), max_rows=LISTED_PASSAGES)
               .groupBy(F.col("q_doc").alias("q_copy"), "q_size").agg(F.sort_array(F.collect_list("n"), asc=False).alias("q_counts"))
-              .select("q_copy", F.get("q_counts", half - 1).alias("q_copies")).where("q_copies > 1"))
+              .select("q_copy", F.get("q_counts", enough - 1).alias("q_copies")).where("q_copies > 1"))
     # Whole numbers, rounded down, keep a sum of shares from passing the limit by rounding.
     share = F.floor(F.lit(ONE_DOCUMENT) / F.coalesce("q_copies", F.lit(1)))
     return stored(sampled.join(copies, F.col("q_doc") == F.col("q_copy"), "left")
@@ -137,13 +148,16 @@ def judge_quality(docs: DataFrame, host: str = "source", text: str = "text") ->
     depleted: fewer than 50 words, or less than half of its words, are left.  Null hosts are one
     host.  A null text has no words and fails.  Columns named like the new ones are replaced.
     """
-    counted = text_counts(with_host_lines(docs, boilerplate_lines(docs, host, text), host, text), text)
-    stays = F.filter(F.split(F.col(text), "\n"), lambda line: ~F.coalesce(F.array_contains("q_boilerplate", line_hash(line)), F.lit(False)))
-    clean = F.when(F.col("q_boilerplate").isNull(), F.col(text)).otherwise(F.array_join(stays, "\n"))
-    left = F.when(F.col("clean_text").eqNullSafe(F.col(text)), F.col("n_words")) \
+    new = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "words_left", "kept")
+    own = F.struct(*(c for c in docs.columns if c not in new))
+    packed = docs.select(own.alias("q_row"), F.col(host).alias("q_in"), F.col(text).alias("q_body"))
+    counted = text_counts(with_host_lines(packed, boilerplate_lines(docs, host, text), "q_in", "q_body"), "q_body")
+    stays = F.filter(F.split("q_body", "\n"), lambda line: ~F.coalesce(F.array_contains("q_boilerplate", line_hash(line)), F.lit(False)))
+    clean = F.when(F.col("q_boilerplate").isNull(), F.col("q_body")).otherwise(F.array_join(stays, "\n"))
+    left = F.when(F.col("clean_text").eqNullSafe(F.col("q_body")), F.col("n_words")) \
         .otherwise(F.size(words(F.col("clean_text"))).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
     return (counted.withColumn("clean_text", settled(clean)).withColumn("words_left", left).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= MIN_WORDS)
                         & (F.col("words_left") >= MIN_SHARE_LEFT * F.col("n_words")))
-            .drop("q_boilerplate"))
+            .select("q_row.*", *new))

@@ -60,12 +60,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, total: float
              .withColumn("mix_table", poisson_table(F.col("mix_mean") / F.col("mix_parts")))
              .select("mix_source", "mix_parts", "mix_table"))
 
-    one = [F.col(key), F.xxhash64(F.col(text))]
+    one = [F.col("mix_key"), F.col("mix_text")]
     draws = F.transform(F.sequence(F.lit(1), F.col("mix_parts")), lambda part: even_draw(seed, *one, part))
     copies = F.aggregate("mix_draws", F.lit(0), lambda done, draw: done + F.size(F.filter("mix_table", lambda chance: chance <= draw)))
-    kept = [c for c in docs.columns if c != to]
-    numbered = (checked_join(docs.drop(to), rates, F.col(source).eqNullSafe(F.col("mix_source")))
+    packed = docs.select(F.struct(*(c for c in docs.columns if c != to)).alias("mix_row"), F.col(source).alias("mix_of"),
+                         F.col(key).alias("mix_key"), F.xxhash64(F.col(text)).alias("mix_text"))
+    numbered = (checked_join(packed, rates, F.col("mix_of").eqNullSafe(F.col("mix_source")))
                 .withColumn("mix_draws", draws).withColumn("mix_copies", copies).where("mix_copies > 0")
-                .withColumn(to, F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*kept, to))
-    place = F.xxhash64(F.lit(seed + 1), *one, F.col(to))
-    return numbered.withColumn("mix_place", place).repartition(F.col("mix_place")).sortWithinPartitions("mix_place").drop("mix_place")
+                .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))))
+    place = F.xxhash64(F.lit(seed + 1), *one, F.col("mix_copy"))
+    return numbered.select("mix_row", "mix_copy", place.alias("mix_place")).repartition(F.col("mix_place")) \
+        .sortWithinPartitions("mix_place").select("mix_row.*", F.col("mix_copy").alias(to))

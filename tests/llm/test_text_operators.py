@@ -146,6 +146,25 @@ def test_copies_do_not_make_their_lines_boilerplate(spark):
     assert all(r["kept"] and r["words_left"] == 100 and "Share" not in r["clean_text"] for r in judged) and len(judged) == 300
 
 
+def test_pages_that_are_mostly_boilerplate(spark):
+    """Pages of one host share five lines of 30 words.  However large their part, the lines go; a page with little else is rejected."""
+    shared = [" ".join(f"menu{line}x{i}" for i in range(30)) for line in range(5)]
+    for own, kept in ((250, True), (200, True), (60, False)):
+        rows = [(i, "\n".join([*shared, " ".join(f"own{i}x{j}" for j in range(own))]), "h") for i in range(100)]
+        judged = line_frequency.judge_quality(frame(spark, rows)).collect()
+        assert {(r["kept"], r["words_left"]) for r in judged} == {(kept, own)}
+
+
+def test_columns_with_the_names_of_helpers(spark):
+    docs = frame(spark, [(i, " ".join(f"w{i}x{j}" for j in range(60)), "a") for i in range(40)])
+    odd = docs.selectExpr("*", "doc_id AS q_host", "doc_id AS q_line", "doc_id AS mix_source", "doc_id AS n_words")
+    for judged in (line_frequency.judge_quality(odd), mixing.mix_sources(odd, mixing.tempered_weights(odd, 1.0))):
+        rows = judged.collect()
+        assert rows and all(r["q_host"] == r["q_line"] == r["mix_source"] == r["doc_id"] for r in rows)
+    assert line_frequency.judge_quality(odd.limit(0)).count() == 0
+    assert mixing.mix_sources(odd.limit(0), mixing.tempered_weights(odd, 1.0)).count() == 0
+
+
 def test_token_files_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [*corpus(), (300, "Don't STOP... it's <|endoftext|> 3.14, ΣΑΣ　x", "a")]
