@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import conform, dedup, integrity, summaries
+from ledgerlake.operators import conform, dedup, integrity, references, summaries
 from ledgerlake.sources.literal import TRANSFER_TYPES, literal_dimension as declared_transfer_types
 from ledgerlake.sources.tables import read_bank, read_delivered, read_table
 
@@ -35,6 +35,11 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
     return integrity.validation_report(_bank(spark, root))
 
 
+def discover_references(spark: SparkSession, root: str) -> DataFrame:
+    """Columns whose values occur in a key column to 95 % at least, over all seven tables."""
+    return references.discover_references(_bank(spark, root))
+
+
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_foreign_keys(_bank(spark, root))
 
