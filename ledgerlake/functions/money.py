@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 
 def to_money(c: Column) -> Column:
@@ -20,17 +17,21 @@ def to_money(c: Column) -> Column:
     return F.round(wide, 2).try_cast("decimal(15,2)")
 
 
-@pandas_udf(DoubleType())
-def _round_cents_exact(values: pd.Series) -> pd.Series:
-    # Python's round() rounds the exact binary value and breaks exact ties to even.
-    return values.map(lambda v: v if v != v else round(v, 2), na_action="ignore")
-
-
 def round_money(c: Column) -> Column:
     """Round a double to two decimals from its exact binary value, ties to even.
 
-    0.125 gives 0.12, 1.005 gives 1.0 and 2.675 gives 2.67.  Spark's round and bround
-    work on the shortest decimal text instead, so this runs as an Arrow-batched helper.
+    0.125 gives 0.12, 1.005 gives 1.0 and 2.675 gives 2.67.  Spark's round and bround work on the
+    shortest decimal text instead.  Here the value is taken as a whole number over a power of two, so
+    whole-number steps find its cents and what is left of them.
     """
-    # Arrow turns a NaN coming back from pandas into NULL, so NaN bypasses the helper.
-    return F.when(F.isnan(c), c).otherwise(_round_cents_exact(c))
+    size = F.abs(c)
+    # One binary digit less than the value has leaves room for an inexact logarithm.
+    shift = (F.lit(53) - F.floor(F.log2(size))).cast("int")
+    power = F.call_function("shiftleft", F.lit(1).cast("long"), shift)
+    scaled = (size * power.cast("double")).cast("long") * 100
+    cents = F.call_function("shiftright", scaled, shift)
+    rest, half = scaled - cents * power, F.call_function("shiftright", power, F.lit(1))
+    up = (rest > half) | ((rest == half) & (cents % 2 == 1))
+    rounded = F.signum(c) * (cents + up.cast("long")).cast("double") / 100.0
+    # From 2^46 on neighbouring doubles lie over a cent apart, so the value itself is the nearest one.
+    return F.when(F.isnan(c) | (size >= float(1 << 46)), c).when(size < 0.004, c * 0.0).otherwise(rounded)
