@@ -23,6 +23,8 @@ PATH_SLOTS, WORD_SLOTS, FIGURES = 256, 64, 6
 INPUTS = PATH_SLOTS + WORD_SLOTS + FIGURES
 HIDDEN = 16
 TRAINING_PAGES, PASSES, PAGES_AT_ONCE = 1500, 4, 32
+# Blocks, with padding, that are read at once.
+BLOCKS_AT_ONCE = 8192
 KNOWN_WORDS = 100_000
 
 
@@ -69,7 +71,8 @@ class BlockLabeller:
             self.weights[way + "own"] = rng.normal(0, 0.2, (HIDDEN, 4 * HIDDEN)).astype(np.float32)
         self.weights["out"][:-1] = rng.normal(0, 0.2, 2 * HIDDEN)
 
-    def _read(self, way: str, inputs: np.ndarray) -> tuple[np.ndarray, list]:
+    def _read(self, way: str, inputs: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+        """States after each step and, if they are to be learned from, the gates that led to them."""
         steps, pages, _ = inputs.shape
         entering = inputs @ self.weights[way + "in"]
         state = cell = np.zeros((pages, HIDDEN), np.float32)
@@ -80,7 +83,8 @@ class BlockLabeller:
             let_in, keep, let_out = gates[:, :HIDDEN], gates[:, HIDDEN:2 * HIDDEN], gates[:, 2 * HIDDEN:]
             before, cell = cell, keep * cell + let_in * new
             shown = np.tanh(cell)
-            kept.append((state, before, let_in, keep, let_out, new, shown))
+            if learning:
+                kept.append((state, before, let_in, keep, let_out, new, shown))
             state = states[t] = let_out * shown
         return states, kept
 
@@ -98,13 +102,13 @@ class BlockLabeller:
             d_state, d_cell = entering[t] @ self.weights[way + "own"].T, d_cell * keep
         return {way + "own": own, way + "in": np.tensordot(inputs, entering, ((0, 1), (0, 1)))}
 
-    def _run(self, pages: list[np.ndarray]) -> tuple:
+    def _run(self, pages: list[np.ndarray], learning: bool = True) -> tuple:
         sizes = np.array([len(p) for p in pages])
         inputs = np.zeros((sizes.max(), len(pages), INPUTS), np.float32)
         for i, p in enumerate(pages):
             inputs[:len(p), i] = p
         back = _turned(inputs, sizes)
-        (ahead, kept_f), (behind, kept_b) = self._read("f", inputs), self._read("b", back)
+        (ahead, kept_f), (behind, kept_b) = self._read("f", inputs, learning), self._read("b", back, learning)
         states = np.concatenate((ahead, _turned(behind, sizes)), axis=2)
         return sizes, inputs, back, kept_f, kept_b, states, _sigmoid(states @ self.weights["out"][:-1] + self.weights["out"][-1])
 
@@ -112,9 +116,11 @@ class BlockLabeller:
         """Chance of each block to be main text, page by page; pages of like length run together."""
         found: list[np.ndarray] = [np.zeros(0, np.float32)] * len(pages)
         order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: len(pages[i]))
-        for first in range(0, len(order), PAGES_AT_ONCE):
-            some = order[first:first + PAGES_AT_ONCE]
-            chance = self._run([pages[i] for i in some])[-1]
+        while order:
+            # The longest page sets the size of all that run with it, so long pages run in small company or alone.
+            some = order[-max(1, min(PAGES_AT_ONCE, BLOCKS_AT_ONCE // len(pages[order[-1]]))):]
+            del order[-len(some):]
+            chance = self._run([pages[i] for i in some], learning=False)[-1]
             for at, i in enumerate(some):
                 found[i] = chance[:len(pages[i]), at]
         return found

@@ -2,11 +2,13 @@
 
 The word windows of the benchmark go to every task as a sorted table of hashes.  Tasks scan the
 windows of whole texts against it and verify each hit word by word.  A benchmark of more texts than
-BLOCK_ITEMS is cut into blocks, each sent on its own, so that what is broadcast stays bounded.
+BLOCK_ITEMS, or of more characters than BLOCK_CHARACTERS, is cut into blocks, each sent on its own, so
+that what is broadcast stays bounded.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -14,11 +16,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerlake.llm.storage import stored
 
 WINDOW = 10
 BLOCK_ITEMS = 50_000
+BLOCK_CHARACTERS = 50_000_000
+WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 # Lower-cases A-Z and turns every ASCII character but letters and digits into a blank.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 HITS = "struct<n_words:bigint,spans:array<struct<first:bigint,last:bigint>>,items:array<string>>"
@@ -95,6 +100,36 @@ def covered(spans: Column) -> Column:
         F.greatest(done["upto"], s["last"]).alias("upto")), lambda done: done["n"])
 
 
+def joined(spans: Column) -> Column:
+    """Spans in order, with those that overlap or touch made one."""
+    def add(done: Column, s: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["first"].alias("first"), F.greatest(last["last"], s["last"]).alias("last"))
+        return F.when(s["first"] <= last["last"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(s)))
+
+    return F.aggregate(F.sort_array(spans), F.array().cast("array<struct<first:bigint,last:bigint>>"), add)
+
+
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    def cut(text: str | None, runs: list[dict]) -> str | None:
+        if text is None or not len(runs):
+            return text
+        words = [m.span() for m in WORD.finditer(text)]
+        ends = [0, *(words[run["last"] - 1][1] for run in runs)]
+        return "".join(text[a:b] for a, b in zip(ends, [*(words[run["first"]][0] for run in runs), len(text)]))
+
+    return pd.Series([cut(t, s) for t, s in zip(texts, spans)], dtype=object)
+
+
+def remove_passages(found: DataFrame, text: str = "text", leak: str = "leak") -> DataFrame:
+    """found, as find_benchmark_passages returns it, with each text cut: from the first to the last word of every span.
+
+    What stands before and after a span stays as it is.  Texts without spans, and null texts, don't change.
+    """
+    return found.withColumn(text, _without(F.col(text), F.col(f"{leak}.spans")))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                             to: str = "leak", width: int = WINDOW, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """docs with struct column to: n_words, spans of hit words (first, end), and the sorted items.
@@ -106,7 +141,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     """
     spark = docs.sparkSession
     items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"), F.col(text).alias("body"))
-    blocks = max(1, -(-items.count() // block_items))
+    size = items.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.length("body")), F.lit(0)).alias("characters")).first()
+    blocks = max(1, -(-size["items"] // block_items), -(-size["characters"] // BLOCK_CHARACTERS))
     if blocks == 1:
         return docs.withColumn(to, _finder(spark, [tuple(r) for r in items.collect()], width)(F.col(text)))
 
@@ -119,7 +155,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     found = passes[0]
     for more in passes[1:]:
         found = found.union(more)
-    merged = found.groupBy("leak_key").agg(F.sort_array(F.flatten(F.collect_list("hit.spans"))).alias("leak_spans"),
+    merged = found.groupBy("leak_key").agg(joined(F.flatten(F.collect_list("hit.spans"))).alias("leak_spans"),
                                            F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit.items")))).alias("leak_items"))
     counted = docs.withColumn("leak_key", F.sha2(F.col(text), 256)).withColumn("leak_none", _finder(spark, [], width)(F.col(text)))
     return counted.join(merged, "leak_key", "left").withColumn(to, F.struct(

@@ -21,6 +21,10 @@ REPEATING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
              "th": ("td", "th"), "option": ("option",)}
 
 
+# Open tags that a block's path looks back on; only pages with thousands of unclosed tags have more.
+PATH_TAGS = 256
+
+
 class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
@@ -42,7 +46,7 @@ def text_blocks(html: str | None) -> list[Block]:
         text = " ".join(unescape("".join(p for p, _ in pieces)).split())
         if text:
             linked = sum(len(p) for p, link in pieces if link)
-            path = tuple(word for tag, words in stack if tag not in INLINE for word in words)
+            path = tuple(word for tag, words in stack[-PATH_TAGS:] if tag not in INLINE for word in words)
             blocks.append(Block(path, text, linked / max(1, sum(len(p) for p, _ in pieces))))
         pieces.clear()
 

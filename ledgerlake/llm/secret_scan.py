@@ -110,9 +110,17 @@ def randomness(string: str) -> float:
 
 def random_strings(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """(start, kind, end) of strings outside the known spans for which randomness isn't rejected."""
-    tested = []
+    tested, taken, at = [], [], 0
+    for a, _, b in sorted(known):
+        if taken and a <= taken[-1][1]:
+            taken[-1][1] = max(b, taken[-1][1])
+        else:
+            taken.append([a, b])
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in known):
+        # Both lists are in order, so each is gone through once.
+        while at < len(taken) and taken[at][1] <= m.start():
+            at += 1
+        if at == len(taken) or taken[at][0] >= m.end():
             tested.append((randomness(m[0]), len(m[0].rstrip("=")), m.start(), m.end()))
     if not tested:
         return []

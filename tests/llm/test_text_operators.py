@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -155,6 +156,49 @@ def test_pages_that_are_mostly_boilerplate(spark):
         assert {(r["kept"], r["words_left"]) for r in judged} == {(kept, own)}
 
 
+def test_passages_are_cut_out_of_texts(spark):
+    """In one block or several, what is left of a text has every word outside the spans, with the signs around it."""
+    rng = random.Random(2)
+    vocabulary = [f"{c}{d}" for c in "aBéz" for d in range(4)]
+    item = [rng.choice(vocabulary) for _ in range(60)]
+    rows = []
+    for i in range(40):
+        at = rng.randrange(50)
+        text = rng.choices(vocabulary, k=12) + item[at:at + rng.randint(5, 25)] + rng.choices(vocabulary, k=9) + item[:rng.choice((0, 10, 14))]
+        rows.append((i, "(" + "".join(w + rng.choice((" ", ", ", "-", "\n")) for w in text), "a"))
+    items = spark.createDataFrame([(i, " ".join(item[a:b])) for i, (a, b) in enumerate(((0, 30), (15, 60), (21, 44)))], "item_id long, text string")
+    windows = {tuple(w.lower() for w in item[i:i + 10]) for i in range(51)}
+    for size in (5, 1):
+        docs = decontamination.find_benchmark_passages(frame(spark, [*rows, (90, None, "a")]), items, block_items=size)
+        left = {r["doc_id"]: r["text"] for r in decontamination.remove_passages(docs).collect()}
+        assert left.pop(90) is None
+        for key, text, _ in rows:
+            found = re.findall(r"[^\W_]+", text)
+            hit = {j for i in range(len(found)) if tuple(w.lower() for w in found[i:i + 10]) in windows for j in range(i, i + 10)}
+            assert re.findall(r"[^\W_]+", left[key]) == [w for i, w in enumerate(found) if i not in hit]
+            assert hit or left[key] == text
+
+
+def test_long_lists_of_checksums():
+    """Made-up checksums: time grows with the list, not with its square."""
+    rng = random.Random(3)
+    text = "\n".join(f"{rng.getrandbits(256):064x}  {rng.getrandbits(150):040X}Zq" for _ in range(20_000))
+    start = time.monotonic()
+    found = secret_scan.find_secrets(text)
+    assert sum(kind == 2 for _, kind, _ in found) >= 20_000 and time.monotonic() - start < 60
+    assert all(a[2] <= b[0] for a, b in zip(found, found[1:]))
+
+
+def test_long_page_beside_short_ones():
+    """A page of 20,000 blocks runs alone, and pages get the same labels in any company."""
+    labeller = block_labeller.BlockLabeller(1)
+    rng = np.random.default_rng(1)
+    pages = [rng.normal(0, 1, (n, block_labeller.INPUTS)).astype(np.float32) for n in (3, 20_000, 40, 0, 9)]
+    together = labeller.chances(pages)
+    assert [len(c) for c in together] == [3, 20_000, 40, 0, 9]
+    assert all(np.allclose(c, labeller.chances([p])[0], atol=1e-4) for c, p in zip(together, pages))
+
+
 def test_columns_with_the_names_of_helpers(spark):
     docs = frame(spark, [(i, " ".join(f"w{i}x{j}" for j in range(60)), "a") for i in range(40)])
     odd = docs.selectExpr("*", "doc_id AS q_host", "doc_id AS q_line", "doc_id AS mix_source", "doc_id AS n_words")
