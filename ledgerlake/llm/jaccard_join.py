@@ -1,15 +1,16 @@
 """Join documents whose sets of 5-word shingles overlap by three quarters, and group what is linked.
 
-Documents with equal sets are one class from the start.  Other pairs must agree on all four values
-of one of BANDS min-hash bands; at a similarity of 0.75 a pair misses every band with a chance
-below 1e-9, so no link is lost in practice.  Each document is first compared with the document that
-it meets most often.  Then what meets in a band and isn't connected yet is compared inside tasks by
-sketches and samples, which leave about one pair for each document to link.
-
-Comparisons are exact.  The candidates of one document are stored as a prefix tree of their
-shingles in one global order (by hash).  The document's own set walks down the tree once: shared
-beginnings are counted once, and a branch ends where even a full match of what remains, in the
-longest set below it, couldn't reach the limit.
+Documents with equal sets are one class from the start.  All shingles have one global order, the
+rarest first.  Two similar sets share a shingle among the first quarter of both, so each set is
+routed by the shingles of its first quarter that other sets hold too.  Most sets have none: a text
+with more than a quarter of shingles of its own has no partner.
+
+Sets that meet on a route are stored as prefix trees of their shingles.  A set walks down a tree
+once: shared beginnings are counted once, and a branch ends where even a full match of what
+remains, in the longest set below it, couldn't reach the limit.  Each set first meets the one that
+shares most of its routes.  On routes where not all is linked then, all sets of different groups meet.
+
+Comparisons are exact, but for 64-bit hashes in place of shingles.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,12 @@ from ledgerlake.session import checked_join
 
 SHINGLE = 5
 PERCENT = 75
-BANDS, BAND_ROWS = 56, 4
 TREE_SETS = 64
-# Over six standard deviations of a sketch's error at the limit.
-LIKELY = 0.18
-# Shingles of a text that are compared before its whole set is, and documents in a block of a large band.
-SAMPLE = 512
-TILE = 1024
+# Shingles that one task counts, and characters of the texts that are handled together.
+SLICE_SHINGLES, LEAST_SLICES = 1 << 22, 16
+CHUNK_TEXT = 1 << 21
+# Documents, and shingles, in a block of a busy route.
+TILE, TILE_SHINGLES = 512, 1 << 20
 NO_ID = 2**63 - 1
 
 
@@ -44,18 +45,6 @@ def shingles(hasher: RunHasher, text: str | None, width: int = SHINGLE) -> np.nd
     return np.unique(hasher(words, min(width, words.count(b" ") + 1))) if words else np.zeros(0, np.uint64)
 
 
-def band_codes(grams: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """Hash of each band's min-hash values, and the lowest byte of all values."""
-    low = grams.astype(np.uint32)
-    least = np.full(len(factors), 2**32 - 1, np.uint32)
-    for i in range(0, len(low), 4096):
-        np.minimum(least, (factors[:, None] * low[i:i + 4096] + offsets[:, None]).min(axis=1), out=least)
-    codes = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in least.reshape(BANDS, BAND_ROWS).T:
-        codes = mix(codes * np.uint64(0x9E3779B97F4A7C15) + column)
-    return codes.view(np.int64), least.astype(np.uint8).tobytes()
-
-
 class PrefixTree:
     """Sets of ordered shingles, stored so that sets with a common beginning share it."""
 
@@ -72,16 +61,19 @@ class PrefixTree:
         for n in names:
             if len(sets[n]) > upto:
                 branches.setdefault(int(sets[n][upto]), []).append(n)
+        self.names = np.array(names)
         self.branches = [PrefixTree(sets, upto, b) if len(b) > 1 else Leaf(sets[b[0]], upto, b[0]) for b in branches.values()]
 
-    def walk(self, own: np.ndarray, found: int = 0) -> Iterator[tuple[int, int]]:
-        """Number of each stored set that may be similar to own, with its overlap."""
+    def walk(self, own: np.ndarray, wanted: np.ndarray, found: int = 0) -> Iterator[tuple[int, int]]:
+        """Number of each wanted set that may be similar to own, with its overlap."""
+        if not wanted[self.names].any():
+            return
         found += overlap(own, self.shared)
         left = len(own) - (int(np.searchsorted(own, self.shared[-1], "right")) if len(self.shared) else 0)
         if similar(found + min(self.longest - self.depth, left), len(own), self.shortest):
-            yield from ((n, found) for n in self.ending)
+            yield from ((n, found) for n in self.ending if wanted[n])
             for branch in self.branches:
-                yield from branch.walk(own, found)
+                yield from branch.walk(own, wanted, found)
 
 
 class Leaf:
@@ -90,8 +82,9 @@ class Leaf:
     def __init__(self, grams: np.ndarray, depth: int, name: int):
         self.rest, self.name = grams[depth:], name
 
-    def walk(self, own: np.ndarray, found: int) -> Iterator[tuple[int, int]]:
-        yield self.name, found + overlap(own, self.rest)
+    def walk(self, own: np.ndarray, wanted: np.ndarray, found: int) -> Iterator[tuple[int, int]]:
+        if wanted[self.name]:
+            yield self.name, found + overlap(own, self.rest)
 
 
 def overlap(own: np.ndarray, part: np.ndarray) -> int:
@@ -103,23 +96,109 @@ def similar(shared: int, a: int, b: int) -> bool:
     return 100 * shared >= PERCENT * (a + b - shared)
 
 
-def _describe(factors: np.ndarray, offsets: np.ndarray):
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = RunHasher()
+    for batch in batches:
+        sizes, sums, mixes = [], [], []
+        for text in batch.column(1).to_pylist():
+            grams = shingles(hasher, text)
+            sizes.append(len(grams))
+            sums.append(int(grams.sum(dtype=np.uint64).view(np.int64)))
+            mixes.append(int(mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *(pa.array(c, pa.int64()) for c in (sizes, sums, mixes))],
+                                         ["row_key", "id", "n_shingles", "sum", "mix"])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (row_key, text) packed into rows of many texts, each under a number of its own."""
+    chunk, keys, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
+
+    def packed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([keys], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.string()))],
+                                          ["chunk", "keys", "texts"])
+
+    for batch in batches:
+        for key, text in zip(*(c.to_pylist() for c in batch.columns)):
+            keys.append(key)
+            texts.append(text)
+            size += len(text)
+            if size >= CHUNK_TEXT:
+                yield packed()
+                chunk, keys, texts, size = chunk + 1, [], [], 0
+    if keys:
+        yield packed()
+
+
+def chunk_codes(hasher: RunHasher, texts: list[str], slices: int) -> tuple[np.ndarray, np.ndarray, tuple]:
+    """Size of each text's set, the shingles of all sets, and np.unique of their codes.
+
+    A code is the shingle's slice and its lower half.  Rarely do two shingles share a code; then
+    both count as more frequent than they are, in all texts alike.
+    """
+    sets = [shingles(hasher, t) for t in texts]
+    flat = np.concatenate(sets)
+    codes = ((flat >> np.uint64(32)) % np.uint64(slices) << np.uint64(32)) | (flat & np.uint64(2**32 - 1))
+    return np.array([len(s) for s in sets]), flat, np.unique(codes, return_inverse=True, return_counts=True)
+
+
+def _deal_codes(slices: int):
+    """Task code that sends the codes of each chunk to their slices, each with its number of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RunHasher()
         for batch in batches:
-            sizes, sums, mixes, bands, sketches = [], [], [], [], []
-            for text in batch.column(1).to_pylist():
-                grams = shingles(hasher, text)
-                sizes.append(len(grams))
-                sums.append(int(grams.sum(dtype=np.uint64).view(np.int64)))
-                mixes.append(int(mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)))
-                band, sketch = band_codes(grams, factors, offsets) if len(grams) else (None, None)
-                bands.append(band)
-                sketches.append(sketch)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(mixes, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["row_key", "id", "n_shingles", "sum", "mix", "bands", "sketch"])
+            for chunk, texts in zip(batch.column("chunk").to_pylist(), batch.column("texts")):
+                codes, _, counts = chunk_codes(hasher, texts.as_py(), slices)[2]
+                part = (codes >> np.uint64(32)).astype(np.int32)
+                cuts = np.flatnonzero(np.diff(part)) + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part[np.concatenate(([0], cuts))]), pa.array([chunk] * (len(cuts) + 1), pa.int64()),
+                     *(pa.array([c.tobytes() for c in np.split(column.astype(np.uint32), cuts)], pa.binary()) for column in (codes, counts))],
+                    ["slice", "chunk", "codes", "counts"])
+
+    return run
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of each row replaced by those of the whole corpus, from rows in order of slice."""
+    def summed(part: int, chunks: list[int], codes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        same = np.unique(np.concatenate(codes), return_inverse=True)[1]
+        total = np.minimum(np.bincount(same, np.concatenate(counts)), 2**32 - 1).astype(np.uint32)[same]
+        held = np.split(total, np.cumsum([len(c) for c in codes])[:-1])
+        return pa.RecordBatch.from_arrays([pa.array([part] * len(chunks), pa.int32()), pa.array(chunks, pa.int64()), pa.array([h.tobytes() for h in held], pa.binary())],
+                                          ["slice", "chunk", "held"])
+
+    part, rows = None, []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if rows and row[0] != part:
+                yield summed(part, *zip(*rows))
+                rows = []
+            part = row[0]
+            rows.append((row[1], np.frombuffer(row[2], np.uint32), np.frombuffer(row[3], np.uint32)))
+    if rows:
+        yield summed(part, *zip(*rows))
+
+
+def _route(slices: int):
+    """Task code that gives the routes of each set: what it shares with others of its rarest shingles.
+
+    A partner holds at least PERCENT of the set, so it can't lack more than the rest, and one more
+    shingle makes sure that the rarest common one is among them.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RunHasher()
+        for batch in batches:
+            for keys, texts, counts in zip(*(batch.column(n) for n in ("keys", "texts", "counts"))):
+                sizes, flat, (_, same, _) = chunk_codes(hasher, texts.as_py(), slices)
+                held = np.concatenate([np.frombuffer(c["held"], np.uint32) for c in sorted(counts.as_py(), key=lambda c: c["slice"])])[same]
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                order = np.lexsort((flat, held, owner))
+                place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                spare = sizes + (-PERCENT * sizes // 100)
+                chosen = order[(place <= spare[owner]) & (held[order] > 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(flat[chosen].view(np.int64)), pa.array(np.array(keys.as_py(), np.int64)[owner[chosen]]), pa.array(sizes[owner[chosen]])],
+                    ["route", "class", "n"])
 
     return run
 
@@ -137,7 +216,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The row where b is null holds the set of a itself and comes first.
     """
     def linked(a: int, own: np.ndarray, names: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-        return ((a, names[n]) for n, shared in PrefixTree(sets).walk(own) if similar(shared, len(own), len(sets[n])))
+        found = PrefixTree(sets).walk(own, np.ones(len(sets), bool))
+        return ((a, names[n]) for n, shared in found if similar(shared, len(own), len(sets[n])))
 
     group, own, names, sets = None, None, [], []
     for batch in batches:
@@ -157,77 +237,73 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _links(list(linked(group[0], own, names, sets)))
 
 
-def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The SAMPLE smallest shingles of each text in order, as 32-bit codes; a short text's sample is its whole set."""
-    hasher = RunHasher()
-    for batch in batches:
-        least = [(shingles(hasher, t)[:SAMPLE] >> np.uint64(32)).astype(np.uint32).tobytes() for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(least, pa.binary())], ["row_key", "sample"])
-
-
-def open_pairs(at: int, names: list[int], parts: list[int], bands: np.ndarray, sketches: np.ndarray,
-               sizes: np.ndarray, samples: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Pairs between different parts that are worth an exact comparison, of documents that meet in band number at.
+def tile_links(names: list[int], parts: list[int], blocks: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect all similar sets of a tile, where sets of the same part are connected already.
 
-    Parts that a pair surely links count as one from then on, so a group of n similar documents gives
-    about n pairs.  Pairs that already met in an earlier band were judged there.
+    In a tile of two blocks, only sets of different blocks are compared.  Trees hold all sets but
+    those of the largest part, and every set walks down the trees.
     """
-    names, parts, found = np.array(names), np.array(parts), []
-    codes = np.unique(np.concatenate(samples), return_inverse=True)[1]
-    codes = np.split(codes, np.cumsum([len(s) for s in samples])[:-1])
-    upto = np.array([c[-1] if n > SAMPLE else 2**62 for c, n in zip(codes, sizes)])
-    own = np.zeros(max(int(c[-1]) for c in codes) + 1, bool)
-    for i in range(1, len(names)):
-        other = np.flatnonzero(parts[:i] != parts[i])
-        other = other[(sketches[other] == sketches[i]).mean(axis=1) >= PERCENT / 100 - LIKELY] if len(other) else other
-        other = other[~(bands[other, :at] == bands[i, :at]).any(axis=1)] if len(other) else other
-        if not len(other):
-            continue
-        own[codes[i]] = True
-        flat, starts = np.concatenate([codes[j] for j in other]), np.cumsum([0] + [len(codes[j]) for j in other[:-1]])
-        # Both samples are complete up to the smaller of their last codes.
-        shared = np.add.reduceat(own[flat], starts, dtype=np.int64)
-        held = np.add.reduceat(flat <= upto[i], starts, dtype=np.int64)
-        either = held + np.searchsorted(codes[i], np.minimum(upto[i], upto[other]), "right") - shared
-        own[codes[i]] = False
-        slack = np.where((sizes[other] <= SAMPLE) & (sizes[i] <= SAMPLE), 3 / either, 2.6 / np.sqrt(either))
-        above = shared / either - PERCENT / 100
-        sure = other[above >= slack]
-        joined, one_each = np.unique(parts[sure], return_index=True)
-        unsure = other[np.abs(above) < slack]
-        unsure = unsure[~np.isin(parts[unsure], joined)]
-        found += [(int(names[j]), int(names[i])) for j in np.concatenate((sure[one_each], unsure))]
-        if len(joined):
-            parts[np.isin(parts, joined)] = parts[i]
+    parts, blocks, sizes = np.unique(parts, return_inverse=True)[1], np.array(blocks), np.array([len(s) for s in sets])
+    inside = parts != np.bincount(parts).argmax()
+    stored_sets = sorted(np.flatnonzero(inside).tolist(), key=lambda n: sets[n][:4].tolist())
+    trees = [PrefixTree(sets, 0, stored_sets[i:i + TREE_SETS]) for i in range(0, len(stored_sets), TREE_SETS)]
+    two, place, found = len(np.unique(blocks)) > 1, np.arange(len(sets)), []
+    for i, own in enumerate(sets):
+        wanted = inside & (parts != parts[i]) & (100 * np.minimum(sizes, sizes[i]) >= PERCENT * np.maximum(sizes, sizes[i]))
+        if inside[i]:
+            wanted &= place < i
+        if two:
+            wanted &= blocks != blocks[i]
+        for tree in trees:
+            for n, shared in tree.walk(own, wanted):
+                if wanted[n] and similar(shared, sizes[i], sizes[n]):
+                    found.append((names[n], names[i]))
+                    wanted[parts == parts[n]] = False
+                    parts[parts == parts[n]] = parts[i]
     return found
 
 
-def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """open_pairs of each tile, from rows (tile, at, class, part, n_shingles, bands, sketch, sample) in order of tile."""
-    def pairs(rows: list[tuple]) -> list[tuple[int, int]]:
-        _, at, names, parts, sizes, bands, sketches, samples = zip(*rows)
-        return open_pairs(at[0], names, parts, np.stack(bands), np.stack([np.frombuffer(s, np.uint8) for s in sketches]),
-                          np.array(sizes), [np.frombuffer(s, np.uint32) for s in samples])
-
-    rows: list[tuple] = []
+def _join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """tile_links of each tile, from rows (tile, class, part, block, grams) in order of tile."""
+    tile, rows = None, []
     for batch in batches:
         found = []
-        columns = [batch.column(n).to_pylist() for n in ("tile", "at", "class", "part", "n_shingles")]
-        bands = batch.column("bands").flatten().to_numpy().reshape(-1, BANDS)
-        for row in zip(*columns, bands, batch.column("sketch").to_pylist(), batch.column("sample").to_pylist()):
-            if rows and rows[0][0] != row[0]:
-                found += pairs(rows)
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if rows and row[0] != tile:
+                found += tile_links(*map(list, zip(*rows)))
                 rows = []
-            rows.append(row)
+            tile = row[0]
+            rows.append((*row[1:4], np.frombuffer(row[4], np.uint64)))
         yield _links(found)
     if rows:
-        yield _links(pairs(rows))
+        yield _links(tile_links(*map(list, zip(*rows))))
 
 
 def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """row_key and grams of the texts(row_key, text) whose key is wanted."""
+    return stored(checked_join(texts.select("row_key", "text"), wanted, "row_key", "left_semi").mapInArrow(_sets, "row_key long, grams binary")
+                  .dropDuplicates(["row_key"]), "shingle_sets")
+
+
+def find_routes(texts: DataFrame, shingle_count: int) -> DataFrame:
+    """route, class and n (size of the set) for each set of texts(row_key, text) and each of its routes.
+
+    Texts are worked on in chunks.  The codes of a chunk are counted slice by slice over the whole
+    corpus, and the counts come back in the order in which the chunk's codes were sent.  A shingle
+    that is everywhere is one code for each chunk.
+    """
+    slices = max(LEAST_SLICES, -(-shingle_count // SLICE_SHINGLES))
+    chunks = stored(texts.mapInArrow(_chunks, "chunk long, keys array<long>, texts array<string>"), "text_chunks")
+    codes = chunks.select("chunk", "texts").mapInArrow(_deal_codes(slices), "slice int, chunk long, codes binary, counts binary")
+    counts = (codes.repartitionById(slices, "slice").sortWithinPartitions("slice").mapInArrow(_count_texts, "slice int, chunk long, held binary")
+              .groupBy("chunk").agg(F.collect_list(F.struct("slice", "held")).alias("counts")))
+    return stored(chunks.join(counts, "chunk").select("keys", "texts", "counts").mapInArrow(_route(slices), "route long, class long, n long").distinct(), "routes")
+
+
 def verified_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The distinct pairs(a, b) that are similar, by the texts(row_key, text) of both.
 
@@ -235,9 +311,7 @@ def verified_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     many of them doesn't end up in one task.
     """
     pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("row_key")).union(pairs.select("b")).distinct()
-    sets = stored(checked_join(texts, wanted, "row_key", "left_semi").mapInArrow(_sets, "row_key long, grams binary")
-                  .dropDuplicates(["row_key"]), "shingle_sets")
+    sets = shingle_sets(texts, pairs.select(F.col("a").alias("row_key")).union(pairs.select("b")).distinct())
     trees = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("trees"))
     dealt = pairs.join(trees, "a").select("a", F.pmod(F.xxhash64("b"), F.col("trees")).cast("int").alias("tree"), "b", F.col("b").alias("row_key"))
     own = trees.select("a", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree"), F.lit(None).cast("long").alias("b"),
@@ -246,6 +320,21 @@ def verified_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                   .sortWithinPartitions("a", "tree", F.col("b").asc_nulls_first()).mapInArrow(_verify, "a long, b long"), "links")
 
 
+def links_across(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that connect similar sets of different parts, from members(route, class, part, n).
+
+    A busy route is cut into blocks, and each two blocks meet in a tile of their own.
+    """
+    mixed = members.groupBy("route").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("sets"), F.sum("n").alias("shingles")) \
+        .where("low <> high").select("route", F.greatest(F.ceil(F.col("sets") / TILE), F.ceil(F.col("shingles") / TILE_SHINGLES)).cast("int").alias("blocks"))
+    apart = stored(members.join(mixed, "route").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")), "apart")
+    sets = shingle_sets(texts, apart.select(F.col("class").alias("row_key")).distinct())
+    tiles = apart.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select(F.xxhash64("route", F.least("block", "with"), F.greatest("block", "with")).alias("tile"), "class", "part", "block")
+    return stored(tiles.join(sets, F.col("class") == F.col("row_key")).select("tile", "class", "part", "block", "grams")
+                  .repartition("tile").sortWithinPartitions("tile").mapInArrow(_join_tiles, "a long, b long").distinct(), "links")
+
+
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, n_shingles and component_id (the smallest key that links reach) of every row.
 
@@ -272,46 +361,27 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "te
 
 def _groups(docs: DataFrame, key: str, text: str) -> DataFrame:
     """id, row_key, n_shingles and first (id and row_key of the group's first row) of every row."""
-    rng = np.random.default_rng(11)
-    factors = rng.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    offsets = rng.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32)
     texts = docs.select(F.xxhash64(F.col(key), F.col(text)).alias("row_key"), F.col(text).alias("text"),
                         F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"))
-    known = stored(texts.mapInArrow(_describe(factors, offsets), "row_key long, id long, n_shingles long, sum long, mix long, bands array<long>, sketch binary"),
-                   "shingle_facts")
+    known = stored(texts.mapInArrow(_describe, "row_key long, id long, n_shingles long, sum long, mix long"), "shingle_facts")
 
     # Equal sets are one class, named after the row with its smallest key.
     same = ["n_shingles", "sum", "mix"]
     firsts = known.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("id", "row_key")).alias("first"))
     classes = stored(firsts.select(*same, F.col("first.id").alias("smallest"), F.col("first.row_key").alias("class")), "shingle_classes")
-    bands = known.join(classes.select(F.col("class").alias("row_key")), "row_key", "left_semi").dropDuplicates(["row_key"]) \
-        .select(F.col("row_key").alias("class"), F.posexplode("bands").alias("at", "band"))
-    shared = stored(bands.groupBy("band").agg(F.min("class").alias("hub"), F.max("class").alias("other")).where("hub <> other")
-                    .select("band", "hub"), "shared_bands")
-    together = stored(bands.join(shared, "band"), "shared_members")
-
-    best = (together.where("class <> hub").groupBy("class", "hub").count().groupBy("class")
-            .agg(F.max(F.struct("count", "hub")).alias("best")))
+    distinct = checked_join(texts.select("row_key", "text"), classes.select(F.col("class").alias("row_key")), "row_key", "left_semi")
+    routes = find_routes(distinct, classes.agg(F.sum("n_shingles")).first()[0] or 0)
+
+    # Routes of the same sets count as one, with their number as its weight.
+    met = (routes.groupBy("route").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("class")).alias("who"), F.min("class").alias("hub"))
+           .where("sets > 1").groupBy("sets", "who", "hub").agg(F.min("route").alias("route"), F.count("*").alias("weight")))
+    together = stored(routes.join(met.select("route", "hub", "weight"), "route"), "shared_routes")
+    best = (together.where("class <> hub").groupBy("class", "hub").agg(F.sum("weight").alias("weight")).groupBy("class")
+            .agg(F.max(F.struct("weight", "hub")).alias("best")))
     links = verified_links(best.select(F.col("best.hub").alias("a"), F.col("class").alias("b")), texts)
     labels = connected_components(links)
-
-    # Documents that meet in a band but still lie apart are compared by samples of their shingles first.
-    placed = together.join(labels, F.col("class") == F.col("id"), "left") \
-        .select("band", "at", "class", F.coalesce("component", "class").alias("part"))
-    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")) \
-        .where("low <> high").select("band", F.ceil(F.col("n") / TILE).cast("int").alias("blocks"))
-    apart = stored(placed.join(mixed, "band"), "apart")
-    wanted = apart.select(F.col("class").alias("row_key")).distinct()
-    samples = checked_join(texts, wanted, "row_key", "left_semi").mapInArrow(_samples, "row_key long, sample binary")
-    facts = (checked_join(known, wanted, "row_key", "left_semi").join(samples, "row_key").dropDuplicates(["row_key"])
-             .select(F.col("row_key").alias("class"), "n_shingles", F.transform("bands", lambda b: b.bitwiseAND(2**31 - 1).cast("int")).alias("bands"), "sketch", "sample"))
-    # A band of many documents is cut into blocks, and each two blocks meet in a tile of their own.
-    block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    tiles = apart.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("at", "class", "part", F.xxhash64("band", F.least(block, "with"), F.greatest(block, "with")).alias("tile"))
-    rest = (tiles.join(facts, "class").select("tile", "at", "class", "part", "n_shingles", "bands", "sketch", "sample")
-            .repartition("tile").sortWithinPartitions("tile", "class").mapInArrow(_likely_pairs, "a long, b long").distinct())
-    more = verified_links(rest, texts)
+    members = together.join(labels, F.col("class") == F.col("id"), "left").select("route", "class", F.coalesce("component", "class").alias("part"), "n")
+    more = links_across(members, texts)
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
