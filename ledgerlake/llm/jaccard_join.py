@@ -35,7 +35,7 @@ TREE_SETS = 64
 SLICE_SHINGLES, LEAST_SLICES = 1 << 22, 16
 CHUNK_TEXT = 1 << 21
 # Documents, and shingles, in a block of a busy route.
-TILE, TILE_SHINGLES = 512, 1 << 20
+TILE, TILE_SHINGLES = 1024, 1 << 20
 NO_ID = 2**63 - 1
 
 
@@ -237,16 +237,19 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _links(list(linked(group[0], own, names, sets)))
 
 
-def tile_links(names: list[int], parts: list[int], blocks: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def tile_links(names: list[int], parts: list[int], blocks: list[int], earlier: list[list[int]], sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a tile, where sets of the same part are connected already.
 
-    In a tile of two blocks, only sets of different blocks are compared.  Trees hold all sets but
+    In a tile of two blocks, only sets of different blocks are compared.  Sets that share one of their
+    earlier routes were compared there.  Trees hold all sets but
     those of the largest part, and every set walks down the trees.
     """
     parts, blocks, sizes = np.unique(parts, return_inverse=True)[1], np.array(blocks), np.array([len(s) for s in sets])
     inside = parts != np.bincount(parts).argmax()
     stored_sets = sorted(np.flatnonzero(inside).tolist(), key=lambda n: sets[n][:4].tolist())
     trees = [PrefixTree(sets, 0, stored_sets[i:i + TREE_SETS]) for i in range(0, len(stored_sets), TREE_SETS)]
+    owner, met = np.repeat(np.arange(len(sets)), [len(e) for e in earlier]), np.unique(np.concatenate([np.array(e, np.int64) for e in earlier]), return_inverse=True)[1]
+    ends, own_route = np.cumsum([0] + [len(e) for e in earlier]), np.zeros(len(met), bool)
     two, place, found = len(np.unique(blocks)) > 1, np.arange(len(sets)), []
     for i, own in enumerate(sets):
         wanted = inside & (parts != parts[i]) & (100 * np.minimum(sizes, sizes[i]) >= PERCENT * np.maximum(sizes, sizes[i]))
@@ -254,6 +257,11 @@ def tile_links(names: list[int], parts: list[int], blocks: list[int], sets: list
             wanted &= place < i
         if two:
             wanted &= blocks != blocks[i]
+        if not wanted.any():
+            continue
+        own_route[met[ends[i]:ends[i + 1]]] = True
+        wanted[owner[own_route[met]]] = False
+        own_route[met[ends[i]:ends[i + 1]]] = False
         for tree in trees:
             for n, shared in tree.walk(own, wanted):
                 if wanted[n] and similar(shared, sizes[i], sizes[n]):
@@ -264,7 +272,7 @@ def tile_links(names: list[int], parts: list[int], blocks: list[int], sets: list
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """tile_links of each tile, from rows (tile, class, part, block, grams) in order of tile."""
+    """tile_links of each tile, from rows (tile, class, part, block, earlier, grams) in order of tile."""
     tile, rows = None, []
     for batch in batches:
         found = []
@@ -273,7 +281,7 @@ def _join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found += tile_links(*map(list, zip(*rows)))
                 rows = []
             tile = row[0]
-            rows.append((*row[1:4], np.frombuffer(row[4], np.uint64)))
+            rows.append((*row[1:5], np.frombuffer(row[5], np.uint64)))
         yield _links(found)
     if rows:
         yield _links(tile_links(*map(list, zip(*rows))))
@@ -328,10 +336,12 @@ def links_across(members: DataFrame, texts: DataFrame) -> DataFrame:
     mixed = members.groupBy("route").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("sets"), F.sum("n").alias("shingles")) \
         .where("low <> high").select("route", F.greatest(F.ceil(F.col("sets") / TILE), F.ceil(F.col("shingles") / TILE_SHINGLES)).cast("int").alias("blocks"))
     apart = stored(members.join(mixed, "route").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")), "apart")
-    sets = shingle_sets(texts, apart.select(F.col("class").alias("row_key")).distinct())
+    routes = apart.groupBy("class").agg(F.collect_list("route").alias("routes"))
+    sets = shingle_sets(texts, routes.select(F.col("class").alias("row_key"))).join(routes.withColumnRenamed("class", "row_key"), "row_key")
     tiles = apart.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select(F.xxhash64("route", F.least("block", "with"), F.greatest("block", "with")).alias("tile"), "class", "part", "block")
-    return stored(tiles.join(sets, F.col("class") == F.col("row_key")).select("tile", "class", "part", "block", "grams")
+        .select(F.xxhash64("route", F.least("block", "with"), F.greatest("block", "with")).alias("tile"), "route", "class", "part", "block")
+    return stored(tiles.join(sets, F.col("class") == F.col("row_key"))
+                  .select("tile", "class", "part", "block", F.filter("routes", lambda r: r < F.col("route")).alias("earlier"), "grams")
                   .repartition("tile").sortWithinPartitions("tile").mapInArrow(_join_tiles, "a long, b long").distinct(), "links")
 
 
