@@ -69,7 +69,7 @@ def test_groups_equal_all_pairs(spark):
 
 
 def test_groups_of_many_loose_copies(spark, monkeypatch):
-    """Copies about as far apart as the limit, short and longer than a sample, in bands that are cut into blocks."""
+    """Copies about as far apart as the limit, short and long, on routes that are cut into blocks."""
     monkeypatch.setattr(jaccard_join, "TILE", 16)
     rng, rows = random.Random(3), []
     for size in (60, 900):
