@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +58,24 @@ def stored_table(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like stored_table whose copies are removed at the end.
+
+    After a failure they stay, since one may be the only whole copy of a table that was being replaced.
+    """
+    folder = run_folder(spark, job)
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    yield keep
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when path exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
