@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ledgerlake.session import checked_join, stored_table
 
 SECOND, HOUR, DAY = 1_000_000, 3_600_000_000, 86_400_000_000
+# Transfers of an account above which it counts as busy.
+BUSY = 200
 
 
 def event_micros(c: Column) -> Column:
@@ -35,28 +37,43 @@ def circular_transfers(transfers: DataFrame, hours: int = 72) -> DataFrame:
 
     Each circle is found from its least busy account: a transfer to it meets one from it, and the
     third closes the circle.  So two busy accounts are never joined with each other through a third
-    busy one unless all three are busy.  Joins also match on time slots as long as the window.
+    busy one unless all three are busy.  Only accounts with over BUSY transfers are told apart by their number.
+
+    Joins also match on time slots of four times the window.  The first transfer has the slot of its time; the
+    others have each slot that they may meet it in, mostly one.
     """
     window = hours * HOUR
-    moves = stored_table(_moves(transfers).withColumn("us", event_micros(F.col("Data_Hora"))), "money_moves")
-    busy = stored_table(moves.select(F.explode(F.array("sender", "receiver")).alias("account")).groupBy("account").count(), "account_use")
+    moves = stored_table(_moves(transfers), "money_moves")
+    use = moves.select(F.explode(F.array("sender", "receiver")).alias("account")).groupBy("account").count()
+    busy = stored_table(use.where(F.col("count") > BUSY), "busy_accounts")
     ranked = moves
     for side in ("sender", "receiver"):
-        ranked = checked_join(ranked, busy.select(F.col("account").alias(side), F.struct("count", "account").alias(f"{side}_rank")), side)
-    slot = F.floor(F.col("us") / F.lit(window))
-    near = F.explode(F.array(slot - 1, slot, slot + 1))
-    move = F.struct("us", "Transacao_ID", "sender", "receiver", "Data_Hora", "Valor")
+        ranked = checked_join(ranked, busy.select(F.col("account").alias(side), F.col("count").alias(f"{side}_use")), side, "left")
+        ranked = ranked.withColumn(f"{side}_rank", F.struct(F.coalesce(f"{side}_use", F.lit(0)), side))
+    us, length = event_micros(F.col("Data_Hora")), F.lit(4 * window)
+    slot = F.floor(us / length)
+    near = F.explode(F.array_distinct(F.array(F.floor((us - window) / length), F.floor((us + window) / length))))
+
+    def named(move: str) -> list[Column]:
+        return [F.col(c).alias(f"{move}_{c}") for c in ("Data_Hora", "Transacao_ID", "Valor")]
+
+    def whole(move: str, sender: str, receiver: str) -> Column:
+        return F.struct(*(F.col(f"{move}_{c}").alias(c) for c in ("Data_Hora", "Transacao_ID", "Valor")),
+                        F.col(sender).alias("sender"), F.col(receiver).alias("receiver"))
 
     into = ranked.where("receiver_rank < sender_rank").select(
-        F.col("receiver").alias("least"), F.col("sender").alias("before"), slot.alias("slot"), move.alias("x"))
+        F.col("receiver").alias("least"), F.col("sender").alias("before"), slot.alias("slot"), *named("x"))
     out = ranked.where("sender_rank < receiver_rank").select(
-        F.col("sender").alias("least"), F.col("receiver").alias("after"), near.alias("slot"), move.alias("y"))
-    closing = moves.select(F.col("sender").alias("after"), F.col("receiver").alias("before"), near.alias("slot"), move.alias("z"))
-    pairs = into.join(out, ["least", "slot"]).where((F.col("before") != F.col("after")) & (F.abs(F.col("x.us") - F.col("y.us")) <= window))
-    circles = pairs.join(closing, ["after", "before", "slot"]).select(F.sort_array(F.array("x", "y", "z")).alias("m"))
+        F.col("sender").alias("least"), F.col("receiver").alias("after"), near.alias("slot"), *named("y"))
+    closing = moves.select(F.col("sender").alias("after"), F.col("receiver").alias("before"), near.alias("slot"), *named("z"))
+    limit = F.make_dt_interval(hours=F.lit(hours))
+    pairs = into.join(out, ["least", "slot"]).where(
+        (F.col("before") != F.col("after")) & (F.abs(F.col("x_Data_Hora") - F.col("y_Data_Hora")) <= limit))
+    circles = pairs.join(closing, ["after", "before", "slot"]).select(F.sort_array(F.array(
+        whole("x", "before", "least"), whole("y", "least", "after"), whole("z", "after", "before"))).alias("m"))
     first, second, third = (F.col("m")[i] for i in range(3))
-    in_order = ((first["us"] < second["us"]) & (second["us"] < third["us"]) & (third["us"] - first["us"] <= window)
-                & (first["receiver"] == second["sender"]))
+    in_order = ((first["Data_Hora"] < second["Data_Hora"]) & (second["Data_Hora"] < third["Data_Hora"])
+                & (third["Data_Hora"] - first["Data_Hora"] <= limit) & (first["receiver"] == second["sender"]))
     return circles.where(in_order).select(
         first["Transacao_ID"].alias("first_id"), second["Transacao_ID"].alias("second_id"), third["Transacao_ID"].alias("third_id"),
         first["sender"].alias("account_a"), second["sender"].alias("account_b"), third["sender"].alias("account_c"),
