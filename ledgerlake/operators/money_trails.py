@@ -1,7 +1,7 @@
 """Follow money between accounts: circles of transfers, trails from one account, and senders' habits.
 
 All three read accepted Silver transfers.  A busy account never ends up in one task: circles start
-from their least busy account, and a sender's transfers are looked at day by day.
+from their least busy account, and a sender's transfers are looked at week by week.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.session import checked_join, stored_table
 
 SECOND, HOUR, DAY = 1_000_000, 3_600_000_000, 86_400_000_000
+WEEK = 7 * DAY
 # Transfers of an account above which it counts as busy.
 BUSY = 200
 
@@ -112,37 +113,40 @@ def trace_funds(transfers: DataFrame, account: int | None = None, start: datetim
 def transfer_risk_features(transfers: DataFrame) -> DataFrame:
     """Each dated transfer with what its sender had done before: how often, how much, when last, to whom.
 
-    Windows hold one day of one sender, and the day before it for the 24-hour figures; sums of all
-    earlier days are added from one row for each sender and day.
+    Windows hold one week of one sender, and the day before it for the 24-hour figures; sums of all
+    earlier weeks are added from one row for each sender and week.
     """
     at = F.col("Data_Hora")
     sent = stored_table(transfers.where(F.col("Conta_Origem_ID").isNotNull() & at.isNotNull()).select(
         "Transacao_ID", F.col("Conta_Origem_ID").alias("sender"), F.col("Conta_Destino_ID").alias("receiver"), "Valor",
-        event_micros(at).alias("us"), F.to_date(at).alias("day")), "sent_transfers")
-
-    days = sent.groupBy("sender", "day").agg(F.count("*").alias("n"), F.count("Valor").alias("amounts"), F.sum("Valor").alias("total"),
-                                             F.max("us").alias("last"))
-    before = Window.partitionBy("sender").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    past = days.select("sender", "day", *[F.sum(c).over(before).alias(f"past_{c}") for c in ("n", "amounts", "total")],
-                       F.max("last").over(before).alias("past_last"))
+        event_micros(at).alias("us")), "sent_transfers")
+    own_week = F.floor(F.col("us") / F.lit(WEEK))
+
+    weeks = sent.groupBy("sender", own_week.alias("week")).agg(
+        F.count("*").alias("n"), F.count("Valor").alias("amounts"), F.sum("Valor").alias("total"), F.max("us").alias("last"))
+    before = Window.partitionBy("sender").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    past = weeks.select("sender", "week", *[F.sum(c).over(before).alias(f"past_{c}") for c in ("n", "amounts", "total")],
+                        F.max("last").over(before).alias("past_last"))
     contacts = sent.where("receiver is not null").groupBy("sender", "receiver").agg(F.min("us").alias("first_contact"))
-
-    both_days = sent.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("day", F.date_add("day", F.col("later")))
-    same = Window.partitionBy("sender", "day").orderBy("us")
-    today, last_24h = same.rangeBetween(Window.unboundedPreceding, -1), same.rangeBetween(-DAY, -1)
-    own = F.col("later") == 0
-    seen = both_days.select(
-        "*", F.count(F.when(own, 1)).over(today).alias("n"), F.count(F.when(own, F.col("Valor"))).over(today).alias("amounts"),
-        F.sum(F.when(own, F.col("Valor"))).over(today).alias("total"), F.max("us").over(today).alias("last"),
+    known = sent.join(contacts, ["sender", "receiver"], "left").select(
+        "Transacao_ID", "sender", "Valor", "us", (F.col("us") <= F.col("first_contact")).alias("new_receiver"))
+
+    # A transfer of a week's last day is also looked at in the next week.
+    weekly = known.withColumn("week", F.explode(F.array_distinct(F.array(own_week, F.floor((F.col("us") + DAY) / F.lit(WEEK))))))
+    same = Window.partitionBy("sender", "week").orderBy("us")
+    this_week, last_24h = same.rangeBetween(Window.unboundedPreceding, -1), same.rangeBetween(-DAY, -1)
+    own = F.col("week") == own_week
+    seen = weekly.select(
+        "*", F.count(F.when(own, 1)).over(this_week).alias("n"), F.count(F.when(own, F.col("Valor"))).over(this_week).alias("amounts"),
+        F.sum(F.when(own, F.col("Valor"))).over(this_week).alias("total"), F.max("us").over(this_week).alias("last"),
         F.count("*").over(last_24h).alias("transfers_24h"), F.sum("Valor").over(last_24h).alias("amount_24h")).where(own)
 
     def so_far(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col(f"past_{name}"), F.lit(0))
 
     mean = F.try_divide(so_far("total").cast("double"), so_far("amounts").cast("double"))
-    return seen.join(past, ["sender", "day"]).join(contacts, ["sender", "receiver"], "left").select(
+    return seen.join(past, ["sender", "week"]).select(
         "Transacao_ID", so_far("n").alias("earlier_transfers"), "transfers_24h",
         F.coalesce("amount_24h", F.lit(0)).cast("decimal(25,2)").alias("amount_24h"),
         ((F.col("us") - F.greatest("last", "past_last")) / F.lit(float(SECOND))).alias("seconds_since_last"),
-        F.when(mean > 0, F.col("Valor").cast("double") / mean).alias("amount_ratio"),
-        (F.col("us") <= F.col("first_contact")).alias("new_receiver"))
+        F.when(mean > 0, F.col("Valor").cast("double") / mean).alias("amount_ratio"), "new_receiver")
