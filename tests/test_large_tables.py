@@ -26,3 +26,22 @@ def test_versions_are_shuffled_once_and_not_sorted_before(spark):
     above, below = _plan(last).split("Exchange")
     assert "Sort" in above and "Sort" not in below
     assert {(r["k"], r["v"]) for r in last.collect()} == {(1, "new"), (2, "only"), (None, "last")}
+
+
+def test_dormant_accounts_works_transfers_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        seen.add(1)
+        return row
+
+    noon = datetime.datetime(2025, 1, 1, 12)
+    # The last transfer names no account, but still sets the reference day.
+    rows = [(1, 2, noon), (3, 2, noon + datetime.timedelta(days=100)), (None, None, noon + datetime.timedelta(days=190))]
+    transfers = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(count),
+                                      "Conta_Origem_ID long, Conta_Destino_ID long, Data_Hora timestamp_ntz")
+    accounts = spark.createDataFrame([(n, n, 1, Decimal(0)) for n in (1, 2, 3, 4)],
+                                     "Conta_ID long, Cliente_ID long, Agencia_ID long, Saldo decimal(15,2)")
+    found = {r["Conta_ID"]: r["days_inactive"] for r in dormant_accounts(transfers, accounts).collect()}
+    assert found == {1: 190, 2: 90, 3: 90, 4: None}
+    assert seen.value == len(rows)
