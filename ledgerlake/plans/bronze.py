@@ -174,10 +174,12 @@ def load_mark(spark: SparkSession, out: str, job: str) -> str | None:
     return row["mark"] if row else None
 
 
-def append_batch(df: DataFrame, table_path: str) -> None:
-    """Write df as its own lote_id partition of table_path; a rerun of the batch replaces it."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("lote_id").parquet(table_path))
+def append_batch(df: DataFrame, table_path: str, batch: Batch) -> None:
+    """Write df, rows of one batch, as its lote_id partition of table_path; a rerun of the batch replaces it.
+
+    The rows go straight to the batch's folder, so they need no sort by partition.
+    """
+    df.drop("lote_id").write.mode("overwrite").parquet(f"{table_path}/lote_id={batch.lote_id}")
 
 
 def extract_by_id(spark: SparkSession, transacoes: DataFrame, out: str, batch: Batch,
@@ -194,7 +196,7 @@ def extract_by_id(spark: SparkSession, transacoes: DataFrame, out: str, batch: B
     picked = stamp(transacoes.where(F.col("Transacao_ID") > F.lit(mark)), batch, "Transacoes")
     seen = Observation()
     table_path = f"{out}/transacoes_bronze"
-    append_batch(picked.observe(seen, F.max("Transacao_ID").alias("top")), table_path)
+    append_batch(picked.observe(seen, F.max("Transacao_ID").alias("top")), table_path, batch)
     top = seen.get["top"]
     new_mark = int(top) if top is not None else mark
     save_mark(spark, out, job, batch.lote_id, str(new_mark))
@@ -218,7 +220,7 @@ def extract_by_time(spark: SparkSession, transacoes: DataFrame, out: str, batch:
     seen = Observation()
     table_path = f"{out}/transacoes_bronze_by_time"
     append_batch(picked.observe(seen, F.date_format(F.max(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("top")),
-                 table_path)
+                 table_path, batch)
     top = seen.get["top"]
     new_mark = top if top is not None else mark
     save_mark(spark, out, job, batch.lote_id, new_mark)
@@ -254,7 +256,7 @@ def append_missing_transfers(spark: SparkSession, transacoes: DataFrame, out: st
     copies = transacoes.select(*columns, F.lit(1).alias("n")).union(held.select(*columns, F.lit(-1).alias("n")))
     missing = stored_table(copies.groupBy(*columns).agg(F.sum("n").alias("missing")).where("missing > 0"), "missing_transfers")
     rows = missing.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("missing")))).select(*columns)
-    append_batch(stamp(rows, batch, "Transacoes"), table_path)
+    append_batch(stamp(rows, batch, "Transacoes"), table_path, batch)
     return missing
 
 

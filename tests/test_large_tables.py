@@ -45,3 +45,12 @@ def test_dormant_accounts_works_transfers_out_once(spark):
     found = {r["Conta_ID"]: r["days_inactive"] for r in dormant_accounts(transfers, accounts).collect()}
     assert found == {1: 190, 2: 90, 3: 90, 4: None}
     assert seen.value == len(rows)
+
+
+def test_a_batch_goes_to_its_own_folder_and_replaces_only_itself(spark, tmp_path):
+    first, second = Batch.start("s"), Batch.start("s")
+    table = f"{tmp_path}/bronze"
+    for rows, batch in ((5, first), (3, second), (4, first)):
+        append_batch(stamp_audit_columns(spark.range(rows), batch, "T"), table, batch)
+    held = {r["lote_id"]: r["count"] for r in spark.read.parquet(table).groupBy("lote_id").count().collect()}
+    assert held == {first.lote_id: 4, second.lote_id: 3}
