@@ -47,6 +47,14 @@ def test_dormant_accounts_works_transfers_out_once(spark):
     assert seen.value == len(rows)
 
 
+def test_csv_files_hold_a_limited_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_CSV_FILE", 10)
+    df = spark.range(95).coalesce(1)
+    assert sinks.write_csv(df, f"{tmp_path}/t.csv") == 95
+    assert len(glob.glob(f"{tmp_path}/t.csv/part-*.csv")) == 10
+    assert sorted(r["id"] for r in sinks.read_csv(spark, f"{tmp_path}/t.csv", df.schema).collect()) == list(range(95))
+
+
 def test_a_batch_goes_to_its_own_folder_and_replaces_only_itself(spark, tmp_path):
     first, second = Batch.start("s"), Batch.start("s")
     table = f"{tmp_path}/bronze"
