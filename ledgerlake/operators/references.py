@@ -19,8 +19,10 @@ def value_counts(tables: dict[str, DataFrame], kind: str) -> DataFrame:
     for name, df in tables.items():
         columns = [f.name for f in df.schema if f.dataType.simpleString() == kind]
         if columns:
-            cells = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns)))
-            parts.append(df.select(cells.alias("cell")).groupBy("cell").agg(F.count("*").alias("n")).select(F.lit(name).alias("table"), "cell.*", "n"))
+            # Columns go by their number until counted: flat, fixed-size keys keep the counting table of a task small.
+            counts = df.select(F.posexplode(F.array(*columns)).alias("number", "value")).groupBy("number", "value").agg(F.count("*").alias("n"))
+            names = F.array(*map(F.lit, columns))
+            parts.append(counts.select(F.lit(name).alias("table"), F.get(names, F.col("number")).alias("column"), "value", "n"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -62,3 +62,9 @@ def test_a_batch_goes_to_its_own_folder_and_replaces_only_itself(spark, tmp_path
         append_batch(stamp_audit_columns(spark.range(rows), batch, "T"), table, batch)
     held = {r["lote_id"]: r["count"] for r in spark.read.parquet(table).groupBy("lote_id").count().collect()}
     assert held == {first.lote_id: 4, second.lote_id: 3}
+
+
+def test_values_are_counted_by_flat_keys(spark):
+    counts = value_counts({"t": spark.createDataFrame([(1, 2), (1, None)], "a long, b long")}, "bigint")
+    assert "keys=[number" in _plan(counts)
+    assert {tuple(r) for r in counts.collect()} == {("t", "a", 1, 2), ("t", "b", 2, 1), ("t", "b", None, 1)}
