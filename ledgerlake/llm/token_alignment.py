@@ -27,10 +27,10 @@ WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 WHITE = [chr(c) for c in range(0x3001) if chr(c).isspace()]
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Characters of text that a task aligns at once, and distinct words that it remembers.
-PIECE = 1 << 22
+PIECE = 1 << 20
 # New words that are encoded as one text.
 TOGETHER = 256
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 ID_BITS = 20
 FACTS = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
 
@@ -245,8 +245,9 @@ def aligner(byte_tokenizer: str, piece_model: str):
             texts = batch.fill_null("").to_pylist()
             size = np.cumsum([len(text) for text in texts]) // PIECE
             cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
-            parts = [words.documents(texts[a:b]) for a, b in zip(cuts, cuts[1:])]
-            yield pa.concat_arrays(parts)
+            # Each part goes out at once, so a task never holds the results of a whole batch.
+            for a, b in zip(cuts, cuts[1:]):
+                yield words.documents(texts[a:b])
 
     return F.arrow_udf(align, FACTS.replace(" ", ": ").replace(",:", ",").join(("struct<", ">")))
 

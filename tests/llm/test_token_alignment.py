@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -72,3 +73,10 @@ def test_equals_plain_alignment(spark, tmp_path, monkeypatch, broadcast_rows):
 def test_no_texts(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.aligned_tokenizers(spark, str(tmp_path)).count() == 0
+
+
+def test_results_leave_a_task_part_by_part(monkeypatch):
+    monkeypatch.setattr(token_alignment, "PIECE", 10)
+    monkeypatch.setattr(token_alignment.F, "arrow_udf", lambda function, kind: function)
+    align = token_alignment.aligner(os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model"))
+    assert [len(part) for part in align(iter([pa.array(["eight by", "ten letters", None, "more of it"])]))] == [1, 2, 1]
