@@ -9,6 +9,7 @@ from decimal import Decimal
 from ledgerlake.operators.audit import Batch, stamp_audit_columns
 from ledgerlake.operators.dedup import last_versions
 from ledgerlake.operators.references import value_counts
+from ledgerlake.operators.segments import assign_segments
 from ledgerlake.operators.summaries import dormant_accounts
 from ledgerlake.plans.bronze import append_batch
 from ledgerlake.sources import sinks
@@ -68,3 +69,16 @@ def test_values_are_counted_by_flat_keys(spark):
     counts = value_counts({"t": spark.createDataFrame([(1, 2), (1, None)], "a long, b long")}, "bigint")
     assert "keys=[number" in _plan(counts)
     assert {tuple(r) for r in counts.collect()} == {("t", "a", 1, 2), ("t", "b", 2, 1), ("t", "b", None, 1)}
+
+
+def test_segments_work_figures_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        seen.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(n, float(n % 7)) for n in range(30)], 1).map(count)
+    found = assign_segments(spark.createDataFrame(rows, "id long, x double"), "id", ["x"], 3).collect()
+    assert {r["id"] for r in found} == set(range(30)) and {r["segment"] for r in found} == {1, 2, 3}
+    assert seen.value == 30
