@@ -244,17 +244,29 @@ def incremental_load_by_time(spark: SparkSession, root: str, out: str | None = N
     return rows
 
 
+def missing_copies(source: DataFrame, held: DataFrame) -> DataFrame:
+    """Distinct transfers that source holds more often than held, with missing, the number of copies held lacks.
+
+    The rows of both are counted together, one up and one down, on the six source columns.  They are brought
+    together first, in as many parts as the session shuffles into: few are equal, so counting them before that,
+    or in fewer parts, would only fill the memory of a task.
+    """
+    columns = TRANSACOES.columns
+    parts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = source.select(*columns, F.lit(1).alias("n")).union(held.select(*columns, F.lit(-1).alias("n")))
+    return copies.repartition(parts, "Transacao_ID", "Data_Hora") \
+        .groupBy(*columns).agg(F.sum("n").alias("missing")).where("missing > 0")
+
+
 def append_missing_transfers(spark: SparkSession, transacoes: DataFrame, out: str, batch: Batch) -> DataFrame:
     """Append the source transfers that loads by time left out; each distinct row with its missing copies.
 
-    Source and Bronze rows are counted together, one up and one down, on the six source columns, so
-    late, undated and repeated rows are all found in one grouping.  A second repair finds nothing.
+    Late, undated and repeated rows are all found in one grouping.  A second repair finds nothing.
     """
     table_path = f"{out}/transacoes_bronze_by_time"
     columns = TRANSACOES.columns
     held = spark.read.schema(stamp(transacoes, batch, "Transacoes").schema).parquet(table_path)
-    copies = transacoes.select(*columns, F.lit(1).alias("n")).union(held.select(*columns, F.lit(-1).alias("n")))
-    missing = stored_table(copies.groupBy(*columns).agg(F.sum("n").alias("missing")).where("missing > 0"), "missing_transfers")
+    missing = stored_table(missing_copies(transacoes, held), "missing_transfers")
     rows = missing.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("missing")))).select(*columns)
     append_batch(stamp(rows, batch, "Transacoes"), table_path, batch)
     return missing

@@ -11,9 +11,10 @@ from ledgerlake.operators.dedup import last_versions
 from ledgerlake.operators.references import value_counts
 from ledgerlake.operators.segments import assign_segments
 from ledgerlake.operators.summaries import dormant_accounts
-from ledgerlake.plans.bronze import append_batch
+from ledgerlake.plans.bronze import append_batch, missing_copies
 from ledgerlake.sources import sinks
 from ledgerlake.sources.tables import DELIVERY
+from ledgerlake.specs import TRANSACOES
 
 
 def _plan(df) -> str:
@@ -82,3 +83,13 @@ def test_segments_work_figures_out_once(spark):
     found = assign_segments(spark.createDataFrame(rows, "id long, x double"), "id", ["x"], 3).collect()
     assert {r["id"] for r in found} == set(range(30)) and {r["segment"] for r in found} == {1, 2, 3}
     assert seen.value == 30
+
+
+def test_missing_transfers_are_counted_only_after_the_shuffle(spark):
+    one, undated, late = (1, 5, 6, 1, 0.0, "2025-01-01T00:00:00"), (None, 5, None, 1, None, None), (2, 5, 6, 1, 2.5, "2024-01-01T00:00:00")
+    source = spark.createDataFrame([one, one, one, undated, undated, late], TRANSACOES.schema)
+    held = spark.createDataFrame([(*one[:4], -0.0, one[5]), late, late], TRANSACOES.schema)
+    missing = missing_copies(source, held)
+    above, below = _plan(missing).split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
+    assert {tuple(r) for r in missing.collect()} == {(*one, 2), (*undated, 2)}
