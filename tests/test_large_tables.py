@@ -10,6 +10,7 @@ from ledgerlake.operators.audit import Batch, stamp_audit_columns
 from ledgerlake.operators.dedup import last_versions
 from ledgerlake.operators.references import value_counts
 from ledgerlake.operators.segments import assign_segments
+from ledgerlake.operators.silver import silver_transacoes
 from ledgerlake.operators.summaries import dormant_accounts
 from ledgerlake.plans.bronze import append_batch, missing_copies
 from ledgerlake.sources import sinks
@@ -93,3 +94,12 @@ def test_missing_transfers_are_counted_only_after_the_shuffle(spark):
     above, below = _plan(missing).split("Exchange")
     assert "Aggregate" in above and "Aggregate" not in below
     assert {tuple(r) for r in missing.collect()} == {(*one, 2), (*undated, 2)}
+
+
+def test_judged_transfers_are_stored_without_delivery_positions(spark):
+    rows = [(1, 5, 5, 1, 2.5, "2025-01-01T00:00:00", ("a", 0)), (2, 9, 5, 1, 2.5, "2025-01-01T00:00:00", ("a", 1))]
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRANSACOES.schema)
+    delivered = spark.createDataFrame(rows, f"{fields}, {DELIVERY} struct<file: string, row: long>")
+    accepted, rejected = silver_transacoes(delivered, spark.createDataFrame([(5,)], "Conta_ID long"), spark.createDataFrame([(1,)], "Tipo_Transacao_ID long"), True)
+    assert spark.read.parquet(*accepted.inputFiles()).columns == [*TRANSACOES.columns, "reason"]
+    assert [r["Transacao_ID"] for r in accepted.collect()] == [1] and [r["Transacao_ID"] for r in rejected.collect()] == [2]
