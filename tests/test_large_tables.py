@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime
 import glob
+import re
 from decimal import Decimal
 
 from ledgerlake.operators.audit import Batch, stamp_audit_columns
 from ledgerlake.operators.dedup import last_versions
+from ledgerlake.operators.merge import overwrite_ranges, with_range
 from ledgerlake.operators.references import value_counts
 from ledgerlake.operators.segments import assign_segments
 from ledgerlake.operators.silver import silver_transacoes
@@ -103,3 +105,12 @@ def test_judged_transfers_are_stored_without_delivery_positions(spark):
     accepted, rejected = silver_transacoes(delivered, spark.createDataFrame([(5,)], "Conta_ID long"), spark.createDataFrame([(1,)], "Tipo_Transacao_ID long"), True)
     assert spark.read.parquet(*accepted.inputFiles()).columns == [*TRANSACOES.columns, "reason"]
     assert [r["Transacao_ID"] for r in accepted.collect()] == [1] and [r["Transacao_ID"] for r in rejected.collect()] == [2]
+
+
+def test_each_key_range_is_written_by_a_task_of_its_own(spark, tmp_path):
+    """Also where ranges are far apart and more than the session's shuffle partitions."""
+    ids = spark.range(3000).selectExpr("id % 100 + floor(id / 100) * 1600 AS k")
+    overwrite_ranges(with_range(ids, "k", 100), f"{tmp_path}/t")
+    files = glob.glob(f"{tmp_path}/t/*/part-*.parquet")
+    assert len(files) == len({re.search(r"part-(\d+)", f)[1] for f in files}) == 30
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 3000
