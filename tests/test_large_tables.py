@@ -18,6 +18,7 @@ from ledgerlake.plans.bronze import append_batch, missing_copies
 from ledgerlake.sources import sinks
 from ledgerlake.sources.tables import DELIVERY
 from ledgerlake.specs import TRANSACOES
+from ledgerlake.streaming.transfers import _summed_flows
 
 
 def _plan(df) -> str:
@@ -114,3 +115,13 @@ def test_each_key_range_is_written_by_a_task_of_its_own(spark, tmp_path):
     files = glob.glob(f"{tmp_path}/t/*/part-*.parquet")
     assert len(files) == len({re.search(r"part-(\d+)", f)[1] for f in files}) == 30
     assert spark.read.parquet(f"{tmp_path}/t").count() == 3000
+
+
+def test_daily_flows_are_added_up_only_after_the_shuffle(spark):
+    day = datetime.date(2025, 1, 1)
+    rows = [(day, 5, 1, 1, Decimal("2.50"), 0), (day, 5, -1, -1, Decimal("-1.50"), 0), (day, None, 1, 0, Decimal(0), 0), (None, 5, 1, 1, Decimal(1), 1)]
+    flows = spark.createDataFrame(rows, "day date, Conta_Origem_ID long, n long, nv long, v decimal(38,2), s long")
+    summed = _summed_flows(flows, 3)
+    above, below = _plan(summed).split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
+    assert {tuple(r) for r in summed.collect()} == {(day, 5, 0, 0, Decimal("1.00"), 0), *rows[2:]}
