@@ -7,6 +7,9 @@ import glob
 import re
 from decimal import Decimal
 
+import pytest
+
+from ledgerlake.operators import dedup
 from ledgerlake.operators.audit import Batch, stamp_audit_columns
 from ledgerlake.operators.dedup import last_versions
 from ledgerlake.operators.merge import overwrite_ranges, with_range
@@ -34,6 +37,19 @@ def test_versions_are_shuffled_once_and_not_sorted_before(spark):
     assert {(r["k"], r["v"]) for r in last.collect()} == {(1, "new"), (2, "only"), (None, "last")}
 
 
+@pytest.mark.parametrize("limit", [dedup.BROADCAST_KEY_LIMIT, 0])
+def test_only_repeated_keys_shuffle_whole_rows(spark, monkeypatch, limit):
+    """Last versions are the same with more repeated keys than may be broadcast."""
+    monkeypatch.setattr(dedup, "BROADCAST_KEY_LIMIT", limit)
+    keys = [1, 2, 1, 1025, -3, -3, None, 2**62, -1027, 2**62, None, 0]
+    delivered = spark.createDataFrame([(k, f"v{i}", ("a", i)) for i, k in enumerate(keys)], f"k long, v string, {DELIVERY} struct<file: string, row: long>")
+    repeated = dedup.last_of_repeated(delivered, "k").drop(DELIVERY).collect()
+    assert {tuple(r) for r in repeated} == {(1, "v2"), (-3, "v5"), (2**62, "v9"), (None, "v10")}
+    latest = dedup.with_last_of_repeated(delivered.drop(DELIVERY), "k", spark.createDataFrame(repeated, "k long, v string"))
+    assert limit == 0 or "hashpartitioning" not in _plan(latest)
+    assert sorted(map(str, latest.collect())) == sorted(map(str, last_versions(delivered, "k").drop(DELIVERY).collect()))
+
+
 def test_dormant_accounts_works_transfers_out_once(spark):
     seen = spark.sparkContext.accumulator(0)
 
